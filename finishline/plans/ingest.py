@@ -201,7 +201,7 @@ def upsert_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = _stored(spark, data_dir)
     _, out = run_card_load(spark, read_event_cards(spark, data_dir), stored, "cities")
     wh = _written(spark, out, stored)
-    new = spark.read.parquet(os.path.join(out, "warehouse", "city")).filter("batch_id = 1")
+    new = W.batch_rows(spark, os.path.join(out, "warehouse"), "city", [1])
     return (new.join(wh.state.select(F.col("id").alias("state_id"), "abbreviation"), "state_id")
             .select("name", "abbreviation"))
 
@@ -209,7 +209,7 @@ def upsert_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = _stored(spark, data_dir)
     load, out = run_card_load(spark, read_event_cards(spark, data_dir), stored, "dates")
-    written = spark.read.parquet(os.path.join(out, "warehouse", "date")).filter("batch_id = 1")
+    written = W.batch_rows(spark, os.path.join(out, "warehouse"), "date", [1])
     known = stored.date.select("date").distinct().withColumn("_known", F.lit(True))
     return (written.join(known, "date", "left")
             .select("date", "day", "month", "year", "day_of_week", "is_holiday",
@@ -220,7 +220,7 @@ def build_events(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = _stored(spark, data_dir)
     _, out = run_card_load(spark, read_event_cards(spark, data_dir), stored, "events")
     wh = _written(spark, out, stored)
-    ev = spark.read.parquet(os.path.join(out, "warehouse", "event")).filter("batch_id = 1")
+    ev = W.batch_rows(spark, os.path.join(out, "warehouse"), "event", [1])
     city = wh.city.select(F.col("id").alias("city_id"), F.col("name").alias("city_name"), "state_id")
     state = wh.state.select(F.col("id").alias("state_id"), "abbreviation")
     date = wh.date.select(F.col("id").alias("date_id"), F.col("date").alias("event_date"))
@@ -231,8 +231,8 @@ def build_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_modalities(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = _stored(spark, data_dir)
     _, out = run_card_load(spark, read_event_cards(spark, data_dir), stored, "modalities")
-    mod = spark.read.parquet(os.path.join(out, "warehouse", "modality")).filter("batch_id = 1")
-    ev = spark.read.parquet(os.path.join(out, "warehouse", "event")).filter("batch_id = 1")
+    mod = W.batch_rows(spark, os.path.join(out, "warehouse"), "modality", [1])
+    ev = W.batch_rows(spark, os.path.join(out, "warehouse"), "event", [1])
     return (mod.join(ev.select(F.col("id").alias("event_id"), "hash_slug"), "event_id")
             .select("hash_slug", "distance", "finishers"))
 
@@ -240,7 +240,7 @@ def build_modalities(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = _stored(spark, data_dir)
     _, out = run_card_load(spark, read_event_cards(spark, data_dir), stored, "ids")
-    ev = spark.read.parquet(os.path.join(out, "warehouse", "event")).filter("batch_id = 1")
+    ev = W.batch_rows(spark, os.path.join(out, "warehouse"), "event", [1])
     return ev.select("hash_slug", "id")
 
 

@@ -89,6 +89,18 @@ def committed_batches(spark: SparkSession, location: str) -> list[int]:
     return _committed(spark, location)
 
 
+def batch_rows(spark: SparkSession, location: str, table: str, batch_ids: list[int]) -> DataFrame:
+    """Rows that the given batches added or changed in one table."""
+    schema = T.StructType(WAREHOUSE[table].fields + [T.StructField("batch_id", T.LongType())])
+    try:
+        df = spark.read.schema(schema).parquet(os.path.join(location, table))
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        df = spark.createDataFrame([], schema)
+    return df.filter(F.col("batch_id").isin(batch_ids))
+
+
 def read_warehouse(spark: SparkSession, location: str, base: Warehouse | None = None,
                    upto_batch: int | None = None) -> Warehouse:
     """The warehouse as of its last committed batch (or ``upto_batch``).
@@ -104,8 +116,12 @@ def read_warehouse(spark: SparkSession, location: str, base: Warehouse | None =
             parts.append(conform(base.table(t), t).withColumn("batch_id", F.lit(-1).cast("bigint")))
         if batches:
             schema = T.StructType(WAREHOUSE[t].fields + [T.StructField("batch_id", T.LongType())])
-            parts.append(spark.read.schema(schema).parquet(os.path.join(location, t))
-                         .filter(F.col("batch_id").isin(batches)))
+            try:
+                parts.append(spark.read.schema(schema).parquet(os.path.join(location, t))
+                             .filter(F.col("batch_id").isin(batches)))
+            except Exception as exc:
+                if "PATH_NOT_FOUND" not in str(exc):
+                    raise
         if not parts:
             tables[t] = spark.createDataFrame([], WAREHOUSE[t])
             continue
