@@ -9,21 +9,21 @@ id is above ``start_after``, and no task ever holds more than one bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 1024
 
 
-def max_id(table: DataFrame, column: str = "id") -> int:
-    """Largest stored id, 0 for an empty table (a one-value aggregate)."""
-    v = table.agg(F.max(column)).first()[0]
-    return int(v) if v is not None else 0
+def max_id(table: DataFrame, column: str = "id") -> Column:
+    """Largest stored id, 0 for an empty table, as a scalar subquery (no driver round trip)."""
+    return table.agg(F.coalesce(F.max(column), F.lit(0)).cast("bigint")).scalar()
 
 
-def assign_ids(rows: DataFrame, key_cols: list[str], start_after: int, id_col: str = "id",
+def assign_ids(rows: DataFrame, key_cols: list[str], start_after, id_col: str = "id",
                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``id_col``: distinct ids above ``start_after`` for rows with unique ``key_cols``."""
+    start = start_after if isinstance(start_after, Column) else F.lit(start_after)
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets)).cast("int")
     tagged = rows.withColumn("_bucket", bucket)
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
@@ -31,6 +31,6 @@ def assign_ids(rows: DataFrame, key_cols: list[str], start_after: int, id_col: s
     offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in key_cols])
     return (tagged.join(F.broadcast(offsets), "_bucket")
-            .withColumn(id_col, (F.lit(start_after) + F.col("_offset") + F.row_number().over(within))
+            .withColumn(id_col, (start + F.col("_offset") + F.row_number().over(within))
                         .cast("bigint"))
             .drop("_bucket", "_offset"))

@@ -89,7 +89,14 @@ def _kept(pages: DataFrame, walk: DataFrame, start: int, max_pages: int | None,
 
 
 def crawl_bounded(pages: DataFrame, max_pages: int | None = 2) -> DataFrame:
-    """Per crawl, pages 1..min(max_pages, stop-1); ``max_pages=None`` is unlimited."""
+    """Per crawl, pages 1..min(max_pages, stop-1); ``max_pages=None`` is unlimited.
+
+    Pages above ``max_pages`` can neither be kept nor move a stop below it,
+    so the bound is applied first; it reaches the Parquet scan as a pushed
+    filter on ``page_num``.
+    """
+    if max_pages is not None:
+        pages = pages.filter(F.col("page_num") <= max_pages)
     return _kept(pages, crawl_walk(pages, 1), 1, max_pages, void_on_error=False)
 
 

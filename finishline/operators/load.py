@@ -31,6 +31,7 @@ from finishline.functions import text as tx
 from finishline.functions.ids import assign_ids, max_id
 from finishline.operators import validate as v
 from finishline.schemas import CARD_KEY
+from finishline.session import checkpoint
 from finishline.sources.warehouse import Warehouse
 
 DEFAULT_LOADED_AT = dt.datetime(2027, 1, 1, 0, 0, 0)
@@ -51,7 +52,12 @@ class CardLoad:
     dates: DataFrame          # date rows of accepted events, with is_new
     event_new: DataFrame      # new event rows
     modality_new: DataFrame   # new modality rows (with hash_slug)
-    owner: str | None         # code owning the placeholder state name
+    owner: F.Column           # code owning the placeholder state name (scalar)
+    judged: DataFrame         # every card with derived columns and outcome
+
+    def owner_code(self):
+        """The placeholder owner as a value (one small query)."""
+        return self.judged.sparkSession.range(1).select(self.owner.alias("o")).first()["o"]
 
     def changes(self) -> dict[str, DataFrame]:
         """Rows this batch adds or changes, per warehouse table."""
@@ -64,15 +70,13 @@ class CardLoad:
         }
 
 
-def judge_cards(marked: DataFrame, owner) -> DataFrame:
+def judge_cards(marked: DataFrame, owner: F.Column) -> DataFrame:
     """Label every card with its load outcome."""
     allowed = v.candidates(marked).filter(v.allowed_state(owner))
     first = (v.earliest_per_hash(allowed)
              .select("hash_slug", F.struct(*[F.col(c) for c in CARD_KEY]).alias("_accepted_at")))
     me = v.order_key()
-    conflict = ~F.col("listed_state")
-    if owner is not None:
-        conflict = conflict & (F.col("abbreviation") != F.lit(owner))
+    conflict = ~v.allowed_state(owner)
     outcome = (F.when(F.col("blank"), F.lit("blank_slug"))
                .when(F.col("stored") | F.coalesce(F.col("_accepted_at") < me, F.lit(False)), F.lit("duplicate"))
                .when(F.col("reason").isNotNull(), F.col("reason"))
@@ -147,7 +151,7 @@ def upsert_dates(accepted: DataFrame, date: DataFrame) -> DataFrame:
 
 
 def build_events(accepted: DataFrame, city_lookup: DataFrame, dates: DataFrame,
-                 start_after: int, loaded_at) -> DataFrame:
+                 start_after, loaded_at) -> DataFrame:
     """New event rows with resolved city and date ids (NULL name becomes '')."""
     rows = (accepted.select("hash_slug", "slug_clean", "name_clean", "city_name", "abbreviation",
                             "event_date", *CARD_KEY)
@@ -175,7 +179,7 @@ def last_distance_items() -> F.Column:
         valued, lambda y: (y["distance"] == x["distance"]) & (y["pos"] > x["pos"])))
 
 
-def build_modalities(accepted: DataFrame, event_new: DataFrame, start_after: int) -> DataFrame:
+def build_modalities(accepted: DataFrame, event_new: DataFrame, start_after) -> DataFrame:
     """One modality row per accepted event and integer distance; the last repeat wins.
 
     Repeats are resolved inside each card's own array, so no shuffle is needed.
@@ -194,29 +198,28 @@ def load_cards(cards: DataFrame, wh: Warehouse, loaded_at=DEFAULT_LOADED_AT,
                materialize=None) -> CardLoad:
     """Load a batch of cards against the stored warehouse ``wh``.
 
-    ``materialize`` (optional) persists the labelled cards so that the
-    several outputs read them once; jobs pass a checkpointing function.
+    ``materialize`` keeps the labelled cards and the new event ids so the
+    several outputs read them once instead of recomputing their lineage.
+    The default writes them to the reliable checkpoint folder, which also
+    cuts the lineage that later plans would otherwise re-analyse.
     """
-    marked = v.mark_stored(v.prepare_cards(cards), wh.event)
-    if materialize is not None:
-        marked = materialize(marked)
+    materialize = materialize or checkpoint
+    marked = materialize(v.mark_stored(v.prepare_cards(cards), wh.event))
     owner = v.placeholder_owner(marked, wh.state)
-    judged = judge_cards(marked, owner)
-    if materialize is not None:
-        judged = materialize(judged)
+    judged = materialize(judge_cards(marked, owner))
     accepted = judged.filter(F.col("outcome") == "inserted")
     rejected = judged.filter(F.col("outcome").isin("blank_slug", "bad_date", "bad_text", "bad_modality",
                                                    "state_name_conflict"))
     state_after, state_changes = upsert_states(accepted, wh.state)
     city_new, city_lookup = upsert_cities(accepted, wh.city, wh.state, state_after)
     dates = upsert_dates(accepted, wh.date)
-    events = build_events(accepted, city_lookup, dates, max_id(wh.event), loaded_at)
+    events = materialize(build_events(accepted, city_lookup, dates, max_id(wh.event), loaded_at))
     modalities = build_modalities(accepted, events, max_id(wh.modality))
     outcomes = judged.select(*(["seq"] if "seq" in judged.columns else []), *CARD_KEY, "slug", "hash_slug",
                              "outcome", "modalities_written")
     return CardLoad(outcomes=outcomes, accepted=accepted, rejected=rejected, state=state_after,
                     state_changes=state_changes, city_new=city_new, dates=dates,
-                    event_new=events, modality_new=modalities, owner=owner)
+                    event_new=events, modality_new=modalities, owner=owner, judged=judged)
 
 
 def load_summary(outcomes: DataFrame) -> DataFrame:

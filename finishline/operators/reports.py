@@ -59,11 +59,11 @@ def finishers_by_state_year(wh: Warehouse) -> DataFrame:
 
 
 def distance_mix(wh: Warehouse) -> DataFrame:
-    total = wh.modality.select("event_id").distinct().count()
+    total = wh.modality.agg(F.countDistinct("event_id").cast("double")).scalar()
     return (wh.modality.groupBy("distance")
             .agg(F.countDistinct("event_id").cast("bigint").alias("events"),
                  F.coalesce(F.sum("finishers"), F.lit(0)).cast("bigint").alias("finishers"))
-            .withColumn("event_share", F.col("events") / F.lit(float(total)) if total else F.lit(None).cast("double")))
+            .withColumn("event_share", F.col("events") / total))
 
 
 def weekday_profile(wh: Warehouse) -> DataFrame:

@@ -147,35 +147,28 @@ def first_valid_events(cards: DataFrame, event: DataFrame) -> DataFrame:
     return earliest_per_hash(candidates(marked)).select(*CARD_KEY, "hash_slug")
 
 
-def stored_owner(state: DataFrame):
-    """Code of the stored state named 'Não informado' (smallest id), or None."""
-    row = (state.filter(F.col("name") == UNKNOWN_STATE_NAME)
-           .agg(F.min_by("abbreviation", "id")).first())
-    return row[0] if row else None
+def stored_owner(state: DataFrame) -> F.Column:
+    """Code of the stored state named 'Não informado' (smallest id), NULL if none (scalar subquery)."""
+    return (state.filter(F.col("name") == UNKNOWN_STATE_NAME)
+            .agg(F.min_by("abbreviation", "id")).scalar())
 
 
-def placeholder_owner(marked: DataFrame, state: DataFrame):
-    """The one code allowed to carry the placeholder state name.
+def placeholder_owner(marked: DataFrame, state: DataFrame) -> F.Column:
+    """The one code allowed to carry the placeholder state name, as a scalar column.
 
     The stored owner if there is one, else the code of the earliest
-    first-valid card whose code is not listed, else None. The result is a
-    single value; computing it is a partial aggregate over the candidates.
+    first-valid card whose code is not listed, else NULL. Both parts are
+    partial aggregates evaluated once as scalar subqueries.
     """
-    owner = stored_owner(state)
-    if owner is not None:
-        return owner
     winners = earliest_per_hash(candidates(marked), ["abbreviation", "listed_state"])
-    row = (winners.filter(~F.col("listed_state"))
-           .agg(F.min(F.struct(*[F.col(c) for c in CARD_KEY], F.col("abbreviation"))).alias("m"))
-           .first())
-    return row["m"]["abbreviation"] if row and row["m"] is not None else None
+    first_unknown = (winners.filter(~F.col("listed_state"))
+                     .agg(F.min_by("abbreviation", F.struct(*[F.col(c) for c in CARD_KEY]))).scalar())
+    return F.coalesce(stored_owner(state), first_unknown)
 
 
-def allowed_state(owner) -> F.Column:
+def allowed_state(owner: F.Column) -> F.Column:
     """A card's code may be stored: listed, or the placeholder owner."""
-    if owner is None:
-        return F.col("listed_state")
-    return F.col("listed_state") | (F.col("abbreviation") == F.lit(owner))
+    return F.col("listed_state") | F.coalesce(F.col("abbreviation") == owner, F.lit(False))
 
 
 def resolve_unknown_states(cards: DataFrame, state: DataFrame, event: DataFrame) -> DataFrame:

@@ -289,9 +289,9 @@ def load_batches_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("outcome") == "inserted").cast("bigint").alias("inserted"),
         F.count_if(F.col("outcome") != "inserted").cast("bigint").alias("skipped"))
     from pyspark.sql import Window
-    stored_events = stored.event.count()
+    stored_events = stored.event.agg(F.count(F.lit(1))).scalar()
     w = Window.orderBy("crawl_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per.withColumn("events_total", (F.lit(stored_events) + F.sum("inserted").over(w)).cast("bigint"))
+    return per.withColumn("events_total", (stored_events + F.sum("inserted").over(w)).cast("bigint"))
 
 
 # -- whole flows over landed pages --------------------------------------------
