@@ -156,10 +156,14 @@ def extract_events(pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFr
 
 
 def distinct_cards(cards: DataFrame) -> DataFrame:
-    """Landed cards may repeat as exact copies under one ``seq``: keep one row per seq."""
+    """Landed cards may repeat as exact copies under one ``seq``: keep one row per seq.
+
+    Cards extracted here carry no ``seq``; their positions are unique by
+    construction, so they pass through without a shuffle.
+    """
     if "seq" in cards.columns:
         return cards.dropDuplicates(["seq"])
-    return cards.dropDuplicates(CARD_KEY)
+    return cards
 
 
 def card_field_profile(cards: DataFrame) -> DataFrame:

@@ -40,7 +40,14 @@ def pages_with_events(pages: DataFrame) -> DataFrame:
 
 
 def page_flags(pages: DataFrame) -> DataFrame:
-    """Page metadata for the walk: the key, the error flag and the event test (no html)."""
+    """Page metadata for the walk: the key, the error flag and the event test (no html).
+
+    This is all a walk needs, so jobs compute it once per page table and
+    materialise it (one small row per page) instead of re-reading the HTML
+    for every use.
+    """
+    if "is_error" in pages.columns:
+        return pages
     return pages.select("crawl_id", "page_num",
                         http_error("status").alias("is_error"),
                         has_events("html").alias("has_events"))
@@ -49,15 +56,17 @@ def page_flags(pages: DataFrame) -> DataFrame:
 def crawl_walk(pages: DataFrame, start: int) -> DataFrame:
     """Per crawl, where a walk from page ``start`` stops and why.
 
-    Columns: crawl_id, stop_page (NULL: no stop), stop_reason
-    ('missing_page', 'http_error' or 'no_events', checked in that order).
+    ``pages`` are scanned pages or their ``page_flags``. Columns: crawl_id,
+    stop_page (NULL: no stop), stop_reason ('missing_page', 'http_error' or
+    'no_events', checked in that order).
     """
-    flags = page_flags(pages).filter(F.col("page_num") >= start)
-    per_crawl = pages.groupBy("crawl_id").agg(F.max("page_num").alias("max_page"))
-    bad = flags.groupBy("crawl_id").agg(
+    flags = page_flags(pages)
+    per_crawl = flags.groupBy("crawl_id").agg(F.max("page_num").alias("max_page"))
+    walked = flags.filter(F.col("page_num") >= start)
+    bad = walked.groupBy("crawl_id").agg(
         F.min(F.when(F.col("is_error") | ~F.col("has_events"), F.col("page_num"))).alias("bad_min"),
         F.min(F.when(F.col("is_error"), F.col("page_num"))).alias("err_min"))
-    present = flags.select("crawl_id", "page_num")
+    present = walked.select("crawl_id", "page_num")
     candidates = (present.select("crawl_id", (F.col("page_num") + 1).alias("n"))
                   .unionByName(per_crawl.select("crawl_id", F.lit(start).alias("n"))))
     gaps = (candidates
@@ -88,21 +97,25 @@ def _kept(pages: DataFrame, walk: DataFrame, start: int, max_pages: int | None,
     return pages.join(walk, "crawl_id").filter(cond).drop("stop_page", "stop_reason")
 
 
-def crawl_bounded(pages: DataFrame, max_pages: int | None = 2) -> DataFrame:
+def crawl_bounded(pages: DataFrame, max_pages: int | None = 2, flags: DataFrame | None = None) -> DataFrame:
     """Per crawl, pages 1..min(max_pages, stop-1); ``max_pages=None`` is unlimited.
 
     Pages above ``max_pages`` can neither be kept nor move a stop below it,
     so the bound is applied first; it reaches the Parquet scan as a pushed
-    filter on ``page_num``.
+    filter on ``page_num``. ``flags`` (optional) are precomputed
+    ``page_flags`` of ``pages``.
     """
+    flags = page_flags(pages) if flags is None else flags
     if max_pages is not None:
         pages = pages.filter(F.col("page_num") <= max_pages)
-    return _kept(pages, crawl_walk(pages, 1), 1, max_pages, void_on_error=False)
+        flags = flags.filter(F.col("page_num") <= max_pages)
+    return _kept(pages, crawl_walk(flags, 1), 1, max_pages, void_on_error=False)
 
 
-def crawl_full(pages: DataFrame) -> DataFrame:
+def crawl_full(pages: DataFrame, flags: DataFrame | None = None) -> DataFrame:
     """Per crawl, pages 0..stop-1; an HTTP error at the stop voids the crawl."""
-    return _kept(pages, crawl_walk(pages, 0), 0, None, void_on_error=True)
+    flags = page_flags(pages) if flags is None else flags
+    return _kept(pages, crawl_walk(flags, 0), 0, None, void_on_error=True)
 
 
 def crawl_progress(kept_pages: DataFrame, cards: DataFrame) -> DataFrame:
@@ -126,15 +139,16 @@ def crawl_stop_report(landed: DataFrame, pages: DataFrame) -> DataFrame:
     """Per crawl: pages landed, where and why the bounded walk stops, pages each mode keeps, repeats.
 
     ``landed`` are the raw landed rows (with repeats), ``pages`` the scanned
-    one-row-per-page table.
+    one-row-per-page table or its ``page_flags``; only the flags are read.
     """
+    flags = page_flags(pages)
     counts = landed.groupBy("crawl_id").agg(
         F.countDistinct("page_num").alias("pages_landed"),
         F.count(F.lit(1)).alias("rows"))
-    walk = crawl_walk(pages, 1)
-    bounded = (crawl_bounded(pages, None).groupBy("crawl_id")
+    walk = crawl_walk(flags, 1)
+    bounded = (crawl_bounded(flags, None, flags).groupBy("crawl_id")
                .agg(F.count(F.lit(1)).alias("bounded_pages")))
-    full = crawl_full(pages).groupBy("crawl_id").agg(F.count(F.lit(1)).alias("full_pages"))
+    full = crawl_full(flags, flags).groupBy("crawl_id").agg(F.count(F.lit(1)).alias("full_pages"))
     return (counts.join(walk, "crawl_id", "left")
             .join(bounded, "crawl_id", "left")
             .join(full, "crawl_id", "left")

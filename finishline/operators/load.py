@@ -195,7 +195,7 @@ def build_modalities(accepted: DataFrame, event_new: DataFrame, start_after) ->
 
 
 def load_cards(cards: DataFrame, wh: Warehouse, loaded_at=DEFAULT_LOADED_AT,
-               materialize=None) -> CardLoad:
+               materialize=None, fold_unknown_states: bool = False) -> CardLoad:
     """Load a batch of cards against the stored warehouse ``wh``.
 
     ``materialize`` keeps the labelled cards and the new event ids so the
@@ -204,7 +204,7 @@ def load_cards(cards: DataFrame, wh: Warehouse, loaded_at=DEFAULT_LOADED_AT,
     cuts the lineage that later plans would otherwise re-analyse.
     """
     materialize = materialize or checkpoint
-    marked = materialize(v.mark_stored(v.prepare_cards(cards), wh.event))
+    marked = materialize(v.mark_stored(v.prepare_cards(cards, fold_unknown_states), wh.event))
     owner = v.placeholder_owner(marked, wh.state)
     judged = materialize(judge_cards(marked, owner))
     accepted = judged.filter(F.col("outcome") == "inserted")

@@ -160,3 +160,25 @@ def slug_twins(cards: DataFrame, event: DataFrame) -> DataFrame:
                  F.sum("is_card").cast("bigint").alias("cards"),
                  F.max("is_stored").alias("stored"))
             .filter(F.col("variants") > 1))
+
+
+def athlete_history(wh: Warehouse) -> DataFrame:
+    """Per athlete (stripped, lower-cased name) and distance: races, events, best time, first and last race.
+
+    Results whose modality, event or date is missing are left out. A very
+    active athlete is one group of a partially aggregated count, so it never
+    gathers all of its rows in one task.
+    """
+    athlete = F.lower(tx.strip("athlete_name"))
+    mod = wh.modality.select(F.col("id").alias("modality_id"), "distance")
+    ev = wh.event.select(F.col("id").alias("event_id"), "date_id")
+    date = wh.date.select(F.col("id").alias("date_id"), "date")
+    return (wh.result.filter(F.col("athlete_name").isNotNull())
+            .select(athlete.alias("athlete"), "modality_id", "event_id", "finish_time_us")
+            .join(mod, "modality_id").join(ev, "event_id").join(date, "date_id")
+            .groupBy("athlete", "distance")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("races"),
+                 F.countDistinct("event_id").cast("bigint").alias("events"),
+                 F.min("finish_time_us").alias("best_time_us"),
+                 F.min("date").alias("first_race"),
+                 F.max("date").alias("last_race")))

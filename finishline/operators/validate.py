@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from finishline.functions import text as tx
 from finishline.operators.cards import distinct_cards
-from finishline.schemas import CARD_KEY, UNKNOWN_CITY_NAME, UNKNOWN_STATE_NAME
+from finishline.schemas import CARD_KEY, UNKNOWN_CITY_NAME, UNKNOWN_STATE_ABBR, UNKNOWN_STATE_NAME
 
 SMALLINT_MAX = 32767
 INT_MAX = 2147483647
@@ -38,9 +38,13 @@ def distance_items(distances="distances", finishers="finishers") -> F.Column:
                                i.alias("pos")))
 
 
-def prepare_cards(cards: DataFrame) -> DataFrame:
+def prepare_cards(cards: DataFrame, fold_unknown_states: bool = False) -> DataFrame:
     """One row per card with every derived column the loader needs.
 
+    With ``fold_unknown_states`` every unlisted code is stored as NI, so no
+    card can lose to the one-owner rule of the placeholder name (the
+    default keeps codes as given, as the stored warehouse does).
+
     Adds: blank, slug_clean, hash_slug, name_clean, abbreviation, state_name,
     listed_state, city_name, event_date, day_of_week, reason (first failing
     rule, duplicates and state conflicts aside) and digit_items (distance
@@ -56,6 +60,8 @@ def prepare_cards(cards: DataFrame) -> DataFrame:
     slug_clean = tx.strip("slug")
     name_clean = tx.strip("name")
     abbreviation = tx.state_abbreviation("state")
+    if fold_unknown_states:
+        abbreviation = F.when(tx.is_listed_state(abbreviation), abbreviation).otherwise(F.lit(UNKNOWN_STATE_ABBR))
     event_date = tx.calendar_date("year", "month", "day")
     nul = "\u0000"
     bad_text = (F.coalesce(F.length(slug_clean) > 255, F.lit(False))

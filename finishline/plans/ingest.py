@@ -34,27 +34,35 @@ def landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_landed_pages(read_listing_pages(spark, data_dir))
 
 
+def landed_flags(pages: DataFrame) -> DataFrame:
+    """The walk's per-page flags, computed once and checkpointed (one small row per page)."""
+    return checkpoint(P.page_flags(pages))
+
+
 def pages_with_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.pages_with_events(landed_pages(spark, data_dir)).select(*PAGE_KEY)
 
 
 def crawl_bounded(spark: SparkSession, data_dir: str, max_pages: int | None = 2) -> DataFrame:
-    return P.crawl_bounded(landed_pages(spark, data_dir), max_pages).select(*PAGE_KEY)
+    flags = landed_flags(landed_pages(spark, data_dir))
+    return P.crawl_bounded(flags, max_pages, flags).select(*PAGE_KEY)
 
 
 def crawl_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.crawl_full(landed_pages(spark, data_dir)).select(*PAGE_KEY)
+    flags = landed_flags(landed_pages(spark, data_dir))
+    return P.crawl_full(flags, flags).select(*PAGE_KEY)
 
 
 def crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = P.crawl_bounded(landed_pages(spark, data_dir), None)
+    pages = landed_pages(spark, data_dir)
+    kept = P.crawl_bounded(pages, None, landed_flags(pages))
     cards = X.dedup_page_links(X.page_anchors(kept))
     return P.crawl_progress(kept, cards)
 
 
 def crawl_stop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = read_listing_pages(spark, data_dir)
-    return P.crawl_stop_report(landed, scan_landed_pages(landed))
+    return P.crawl_stop_report(landed, landed_flags(scan_landed_pages(landed)))
 
 
 # -- cards -------------------------------------------------------------------
@@ -281,8 +289,7 @@ def load_batches_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
         "event": load.event_new.join(ev_batch, "hash_slug"),
         "modality": load.modality_new.join(ev_batch, "hash_slug"),
     }
-    batches = [int(r[0]) for r in cards.select("crawl_id").distinct().collect()]
-    W.write_batches(spark, wh_dir, changes, batches, batch_col="batch")
+    W.write_batches(spark, wh_dir, changes, cards.select("crawl_id"), batch_col="batch")
     load.outcomes.write.mode("overwrite").parquet(os.path.join(out, "outcomes"))
     outcomes = spark.read.parquet(os.path.join(out, "outcomes"))
     per = outcomes.groupBy("crawl_id").agg(
@@ -302,16 +309,22 @@ def _ingest(spark: SparkSession, data_dir: str, kept: DataFrame, name: str) -> D
     return spark.read.parquet(os.path.join(out, "outcomes")).select(*LOAD_REPORT)
 
 
+def _bounded_pages(spark: SparkSession, data_dir: str, max_pages: int) -> DataFrame:
+    pages = landed_pages(spark, data_dir).filter(F.col("page_num") <= max_pages)
+    return P.crawl_bounded(pages, max_pages, landed_flags(pages))
+
+
 def ingest_bounded_crawl(spark: SparkSession, data_dir: str, max_pages: int = 2) -> DataFrame:
     """Per crawl pages 1..2 before any stop, extracted and loaded; one outcome per card."""
-    return _ingest(spark, data_dir, P.crawl_bounded(landed_pages(spark, data_dir), max_pages), "bounded")
+    return _ingest(spark, data_dir, _bounded_pages(spark, data_dir, max_pages), "bounded")
 
 
 def ingest_full_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crawl pages 0.. up to the first page without events; errors void a crawl."""
-    return _ingest(spark, data_dir, P.crawl_full(landed_pages(spark, data_dir)), "full")
+    pages = landed_pages(spark, data_dir)
+    return _ingest(spark, data_dir, P.crawl_full(pages, landed_flags(pages)), "full")
 
 
 def preview_first_cards(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
-    kept = P.crawl_bounded(landed_pages(spark, data_dir), 2)
+    kept = _bounded_pages(spark, data_dir, 2)
     return L.preview_events(X.extract_events(kept, DEFAULT_BASE_URL), n)

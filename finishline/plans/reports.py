@@ -68,6 +68,10 @@ def event_result_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.event_result_summary(_wh(spark, data_dir))
 
 
+def athlete_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.athlete_history(_wh(spark, data_dir))
+
+
 def approx_pace_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_pace_quantiles(_wh(spark, data_dir))
 

@@ -136,15 +136,16 @@ def read_warehouse(spark: SparkSession, location: str, base: Warehouse | None =
 
 
 def write_batches(spark: SparkSession, location: str, changes: dict[str, DataFrame],
-                  batch_ids: list[int], batch_col: str | None = None) -> None:
+                  batch_ids, batch_col: str | None = None) -> None:
     """Write the rows one or more batches added or changed, then commit those batches.
 
     Rows carry their batch in ``batch_col``; without it every row belongs to
-    the single batch in ``batch_ids``. Dynamic partition overwrite makes a
+    the single batch in ``batch_ids``. ``batch_ids`` is a list of ids or a
+    one-column DataFrame of them. Dynamic partition overwrite makes a
     retried write replace exactly the batches it holds. The commit rows are
     written after every table.
     """
-    if batch_col is None and len(batch_ids) != 1:
+    if batch_col is None and (isinstance(batch_ids, DataFrame) or len(batch_ids) != 1):
         raise ValueError("rows of several batches need a batch column")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     for t in WAREHOUSE_TABLES:
@@ -155,7 +156,10 @@ def write_batches(spark: SparkSession, location: str, changes: dict[str, DataFra
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in WAREHOUSE[t].fields]
         out = df.select(*cols, b.cast("bigint").alias("batch_id"))
         out.write.mode("overwrite").partitionBy("batch_id").parquet(os.path.join(location, t))
-    commits = spark.createDataFrame([(int(b),) for b in batch_ids], "batch_id bigint")
+    if isinstance(batch_ids, DataFrame):
+        commits = batch_ids.select(F.col(batch_ids.columns[0]).cast("bigint").alias("batch_id")).distinct()
+    else:
+        commits = spark.createDataFrame([(int(b),) for b in batch_ids], "batch_id bigint")
     (commits.select(F.current_timestamp().alias("committed_at"), "batch_id")
      .write.mode("overwrite").partitionBy("batch_id").parquet(os.path.join(location, "_commits")))
 

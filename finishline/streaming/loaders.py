@@ -104,33 +104,37 @@ def card_outcome_counts(outcomes: DataFrame) -> DataFrame:
 PAGE_STATE = T.StructType([T.StructField("crawl_id", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
-def _process_crawls(spark: SparkSession, landed: DataFrame, crawls: list[int], stored: W.Warehouse,
+def _process_crawls(spark: SparkSession, landed: DataFrame, ready: DataFrame, stored: W.Warehouse,
                     location: str, batch: int, loaded_at) -> None:
+    """Load the ready crawls of the landed pages as warehouse batch ``batch``."""
     wh_dir = os.path.join(location, "warehouse")
-    pages = scan_landed_pages(landed.filter(F.col("crawl_id").isin(crawls)))
-    cards = checkpoint(X.extract_events(P.crawl_full(pages)))
+    pages = scan_landed_pages(landed.join(ready, "crawl_id", "left_semi"))
+    cards = checkpoint(X.extract_events(P.crawl_full(pages, checkpoint(P.page_flags(pages)))))
     wh = W.read_warehouse(spark, wh_dir, base=stored, upto_batch=batch - 1)
     load = L.load_cards(cards, wh, loaded_at, materialize=checkpoint)
     outcomes = load.outcomes.withColumn("seq", F.lit(None).cast("bigint"))
     _write_side(outcomes.select(*[f.name for f in OUTCOME_SCHEMA.fields if f.name != "batch_id"]),
                 os.path.join(location, "outcomes"), batch)
-    _write_side(spark.createDataFrame([(int(c),) for c in crawls], "crawl_id bigint"),
-                os.path.join(location, "crawls"), batch)
+    _write_side(ready, os.path.join(location, "crawls"), batch)
     W.write_batch(spark, wh_dir, batch, load.changes())
 
 
-def _ready_crawls(spark: SparkSession, landed: DataFrame, done: list[int], flush: bool) -> list[int]:
-    """Crawls to load now, in crawl order: complete ones below the first incomplete one (all if flushing)."""
-    pages = scan_landed_pages(landed)
-    walk = P.crawl_walk(pages, 0)
-    status = walk.select("crawl_id", F.col("stop_reason").isin("no_events", "http_error").alias("complete"))
-    rows = sorted((int(r[0]), bool(r[1])) for r in status.collect() if int(r[0]) not in done)
-    ready = []
-    for crawl, complete in rows:
-        if not complete and not flush:
-            break
-        ready.append(crawl)
-    return ready
+def _ready_crawls(landed: DataFrame, done: DataFrame, flush: bool) -> DataFrame:
+    """Crawls to load now: complete ones below the first incomplete one (all landed ones when flushing).
+
+    A crawl is complete once its full walk stops at a page without events or
+    an HTTP error; loading only the complete prefix in crawl order keeps the
+    result equal to loading all crawls in crawl order.
+    """
+    walk = P.crawl_walk(checkpoint(P.page_flags(scan_landed_pages(landed))), 0)
+    status = (walk.join(done, "crawl_id", "left_anti")
+              .select("crawl_id", F.coalesce(F.col("stop_reason").isin("no_events", "http_error"),
+                                             F.lit(False)).alias("complete")))
+    if flush:
+        return status.select("crawl_id")
+    first_open = status.filter(~F.col("complete")).agg(F.min("crawl_id")).scalar()
+    return (status.filter(F.col("complete") & F.coalesce(F.col("crawl_id") < first_open, F.lit(True)))
+            .select("crawl_id"))
 
 
 def start_page_stream(spark: SparkSession, source: str, stored: W.Warehouse, location: str,
@@ -142,17 +146,15 @@ def start_page_stream(spark: SparkSession, source: str, stored: W.Warehouse, loc
     reader = stream_reader(spark, source, schemas.LISTING_PAGES, max_files_per_trigger)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        b = batch_id + 1
+        # Stream batches take even numbers and end-of-input flushes odd ones,
+        # so a restarted stream never overwrites what a flush wrote.
+        b = 2 * (batch_id + 1)
         _write_side(batch, landed_dir, b)
         done_batches = _done_before(spark, wh_dir, b)
         landed = _read_side(spark, landed_dir, schemas.LISTING_PAGES, done_batches + [b]).drop("batch_id")
-        done = [int(r[0]) for r in _read_side(spark, os.path.join(location, "crawls"), PAGE_STATE,
-                                              done_batches).select("crawl_id").collect()]
-        crawls = _ready_crawls(spark, landed, done, flush=False)
-        if crawls:
-            _process_crawls(spark, landed, crawls, stored, location, b, loaded_at)
-        else:
-            W.write_batch(spark, wh_dir, b, {})
+        done = _read_side(spark, os.path.join(location, "crawls"), PAGE_STATE, done_batches).select("crawl_id")
+        ready = checkpoint(_ready_crawls(landed, done, flush=False))
+        _process_crawls(spark, landed, ready, stored, location, b, loaded_at)
 
     return (reader.writeStream.foreachBatch(on_batch)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
@@ -165,12 +167,11 @@ def flush_page_stream(spark: SparkSession, location: str, stored: W.Warehouse,
     done_batches = W.committed_batches(spark, wh_dir)
     landed = _read_side(spark, os.path.join(location, "landed"), schemas.LISTING_PAGES,
                         done_batches).drop("batch_id")
-    done = [int(r[0]) for r in _read_side(spark, os.path.join(location, "crawls"), PAGE_STATE,
-                                          done_batches).select("crawl_id").collect()]
-    crawls = _ready_crawls(spark, landed, done, flush=True)
-    if crawls:
-        b = (max(done_batches) if done_batches else 0) + 1
-        _process_crawls(spark, landed, crawls, stored, location, b, loaded_at)
+    done = _read_side(spark, os.path.join(location, "crawls"), PAGE_STATE, done_batches).select("crawl_id")
+    ready = checkpoint(_ready_crawls(landed, done, flush=True))
+    last = max(done_batches) if done_batches else 0
+    b = last + 1 if last % 2 == 0 else last + 2
+    _process_crawls(spark, landed, ready, stored, location, b, loaded_at)
 
 
 def page_stream_outcomes(spark: SparkSession, location: str) -> DataFrame:

@@ -140,3 +140,10 @@ def test_loading_in_two_batches_equals_one(spark, stored, scratch):
     wh = W.read_warehouse(spark, loc, base=stored)
     assert sorted(r["hash_slug"] for r in wh.event.collect()) == sorted(
         [md5("antiga")] + [r["hash_slug"] for r in both.filter("outcome = 'inserted'").collect()])
+
+
+def test_folding_unknown_codes_avoids_conflicts(spark, stored):
+    rows = [card(1, "p", 2024, 1, 1, "x", "XX"), card(2, "q", 2024, 1, 2, "y", "PO")]
+    got = {r["seq"]: r["outcome"] for r in L.load_cards(cards_df(spark, rows), stored,
+                                                         fold_unknown_states=True).outcomes.collect()}
+    assert got == {1: "inserted", 2: "inserted"}
