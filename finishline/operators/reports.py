@@ -182,3 +182,18 @@ def athlete_history(wh: Warehouse) -> DataFrame:
                  F.min("finish_time_us").alias("best_time_us"),
                  F.min("date").alias("first_race"),
                  F.max("date").alias("last_race")))
+
+
+def category_growth(wh: Warehouse) -> DataFrame:
+    """Per result category and race year: stored results and distinct athletes (stripped, lower-cased).
+
+    Results whose category, event or date is missing are left out.
+    """
+    cat = wh.category.select(F.col("id").alias("category_id"), F.col("name").alias("category"))
+    ev = wh.event.select(F.col("id").alias("event_id"), "date_id")
+    date = wh.date.select(F.col("id").alias("date_id"), F.year("date").alias("year"))
+    return (wh.result.select("category_id", "event_id", F.lower(tx.strip("athlete_name")).alias("athlete"))
+            .join(cat, "category_id").join(ev, "event_id").join(date, "date_id")
+            .groupBy("category", "year")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("results"),
+                 F.countDistinct("athlete").cast("bigint").alias("athletes")))

@@ -72,6 +72,10 @@ def athlete_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.athlete_history(_wh(spark, data_dir))
 
 
+def category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.category_growth(_wh(spark, data_dir))
+
+
 def approx_pace_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_pace_quantiles(_wh(spark, data_dir))
 
