@@ -2,7 +2,8 @@
 
 White space follows Unicode: runs of any white space character, including
 the no-break space and the separators U+001C..U+001F, count as one space.
-Java's ``\\s`` needs the ``(?U)`` flag for that, plus the four separators.
+Stripping is a character-set trim and collapsing one explicit character
+class, both cheaper than Java's Unicode-property regex flag.
 """
 
 from __future__ import annotations
@@ -12,12 +13,15 @@ from pyspark.sql import functions as F
 
 from finishline.schemas import MONTHS, STATE_NAMES, UNKNOWN_STATE_ABBR, UNKNOWN_STATE_NAME
 
-WS = r"[\s\x1c-\x1f]"
-_WS_RUN = r"(?U)" + WS + "+"
-_WS_ENDS = r"(?U)^" + WS + "+|" + WS + "+$"
+# Every Unicode white space character (tab, newline, the separators
+# U+001C..U+001F, no-break space, the U+2000 spaces, ...), taken from
+# Python's own definition so cleaned text matches Python's str.split/strip.
+WS_CHARS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
+WS = "[" + "".join(f"\\u{ord(c):04x}" for c in WS_CHARS) + "]"
+_WS_RUN = WS + "+"
 
 # "| 1.234 concluintes": a bar, digits and dots, then the lower-case word.
-FINISHERS_PATTERN = r"(?U)\|\s*([0-9.]+)\s*concluintes"
+FINISHERS_PATTERN = r"\|\s*([0-9.]+)\s*concluintes"
 # "10 k": a digit run at a word boundary, optional space, a word-final k.
 KM_PATTERN = r"(?U)\b([0-9]+)\s*k\b"
 # "Cidade - UF": shortest prefix, a hyphen, two ASCII capitals.
@@ -30,12 +34,12 @@ def _col(c) -> Column:
 
 def norm(c) -> Column:
     """Collapse white space runs to one space and strip both ends (NULL stays NULL)."""
-    return F.regexp_replace(F.regexp_replace(_col(c), _WS_RUN, " "), "^ | $", "")
+    return F.btrim(F.regexp_replace(_col(c), _WS_RUN, " "), F.lit(" "))
 
 
 def strip(c) -> Column:
-    """Remove Unicode white space at both ends."""
-    return F.regexp_replace(_col(c), _WS_ENDS, "")
+    """Remove Unicode white space at both ends (a character-set trim, no regex)."""
+    return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
 def is_blank(c) -> Column:

@@ -1,4 +1,7 @@
-"""Small builders of landed rows for tests."""
+"""Small builders of landed rows for tests.
+
+Every card, page, event and athlete built here is made up for the tests.
+"""
 
 import datetime as dt
 

@@ -1,5 +1,7 @@
 """Audits find seeded violations and nothing on a freshly loaded clean warehouse."""
 
+# The warehouse rows below, violations included, are made up for the tests.
+
 import datetime as dt
 
 from finishline.operators import audit as A

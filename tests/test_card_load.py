@@ -1,5 +1,7 @@
 """Loading a batch of cards: outcomes, the dimensions it adds, and reloading."""
 
+# The warehouse rows and cards below are made up for the tests.
+
 import datetime as dt
 import hashlib
 import os

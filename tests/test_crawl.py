@@ -1,5 +1,7 @@
 """Crawl cut-off: bounded and full walks over landed pages."""
 
+# The crawls and pages below are made up for the tests.
+
 import pytest
 
 from finishline.operators import crawl as P

@@ -5,6 +5,8 @@ parsing, so the extraction path is checked end to end (including repeated
 image links, comments, odd white space and crawl cut-offs).
 """
 
+# The listing pages generated below are made up for the tests.
+
 import random
 
 import pytest

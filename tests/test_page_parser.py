@@ -1,5 +1,7 @@
 """The per-page anchor parser, on a representative card and on messy HTML."""
 
+# The HTML snippets below, malformed ones included, are made up for the tests.
+
 from finishline.functions.html import parse_cards
 
 BASE = "https://races.example"

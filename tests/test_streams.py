@@ -14,17 +14,30 @@ from finishline.streaming import loaders as S
 
 
 def split_by(src, dst, column, parts):
-    """Write the rows of one landed table as several files, grouped by ``column`` values in order."""
+    """Write one landed table as several files.
+
+    With ``parts`` = 0, one file per ``column`` value in value order; else
+    ``parts`` files of contiguous rows in (``column``, seq) order.
+    """
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
     os.makedirs(dst, exist_ok=True)
     t = pq.read_table(src)
-    values = sorted(set(t.column(column).to_pylist()))
-    groups = [values[i::parts] for i in range(parts)] if column != "crawl_id" else [[v] for v in values]
+    if parts:
+        keys = [(column, "ascending")] + ([("seq", "ascending")] if column != "seq" and "seq" in t.column_names
+                                          else [])
+        t = t.sort_by(keys)
+        size = -(-t.num_rows // parts)
+        chunks = [t.slice(i, size) for i in range(0, t.num_rows, size)]
+    else:
+        values = sorted(set(t.column(column).to_pylist()))
+        chunks = [t.filter(pc.equal(t.column(column), pa.scalar(v, type=t.schema.field(column).type)))
+                  for v in values]
     files = []
-    for i, g in enumerate(groups):
-        import pyarrow.compute as pc
-        sub = t.filter(pc.is_in(t.column(column), value_set=__import__("pyarrow").array(g)))
+    for i, chunk in enumerate(chunks):
         path = os.path.join(dst, f"part-{i:03d}.parquet")
-        pq.write_table(sub, path)
+        pq.write_table(chunk, path)
         files.append(path)
     return files
 
@@ -33,11 +46,17 @@ def run(q):
     q.awaitTermination()
 
 
-def test_card_stream_restart_and_replay(spark, sf001, scratch):
+@pytest.fixture(scope="module")
+def small(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
+def test_card_stream_restart_and_replay(spark, small, scratch):
+    data = small
     src = os.path.join(scratch, "landing")
-    staged = split_by(os.path.join(sf001, "event_cards.parquet"), os.path.join(scratch, "staged"), "crawl_id", 0)
+    staged = split_by(os.path.join(data, "event_cards.parquet"), os.path.join(scratch, "staged"), "seq", 3)
     os.makedirs(src)
-    stored = W.read_stored_tables(spark, sf001)
+    stored = W.read_stored_tables(spark, data)
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     os.link(staged[0], os.path.join(src, os.path.basename(staged[0])))
     run(S.start_card_stream(spark, src, stored, out, ck, max_files_per_trigger=1))
@@ -46,34 +65,37 @@ def test_card_stream_restart_and_replay(spark, sf001, scratch):
     os.link(staged[0], os.path.join(src, "replayed.parquet"))
     run(S.start_card_stream(spark, src, stored, out, ck, max_files_per_trigger=1))
     streamed = S.card_outcome_counts(S.card_stream_outcomes(spark, out))
-    batch = S.card_outcome_counts(L.load_cards(read_event_cards(spark, sf001), stored).outcomes)
+    batch = S.card_outcome_counts(L.load_cards(read_event_cards(spark, data), stored).outcomes)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
 
 
-def test_page_stream_matches_full_crawl(spark, sf001, scratch):
+def test_page_stream_matches_full_crawl(spark, small, scratch):
+    data = small
     src = os.path.join(scratch, "pages")
-    staged = split_by(os.path.join(sf001, "listing_pages.parquet"), os.path.join(scratch, "staged"), "crawl_id", 0)
+    staged = split_by(os.path.join(data, "listing_pages.parquet"), os.path.join(scratch, "staged"), "crawl_id", 0)
     os.makedirs(src)
-    stored = W.read_stored_tables(spark, sf001)
+    stored = W.read_stored_tables(spark, data)
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    half = len(staged) // 2
+    half = max(1, len(staged) // 2)
     for f in staged[:half]:
         os.link(f, os.path.join(src, os.path.basename(f)))
-    run(S.start_page_stream(spark, src, stored, out, ck, max_files_per_trigger=2))
+    run(S.start_page_stream(spark, src, stored, out, ck, max_files_per_trigger=1))
     for f in staged[half:]:
         os.link(f, os.path.join(src, os.path.basename(f)))
-    run(S.start_page_stream(spark, src, stored, out, ck, max_files_per_trigger=2))
+    run(S.start_page_stream(spark, src, stored, out, ck, max_files_per_trigger=1))
     S.flush_page_stream(spark, out, stored)
     streamed = sorted(map(tuple, S.page_stream_outcomes(spark, out).collect()))
-    batch = sorted(map(tuple, ingest.ingest_full_crawl(spark, sf001).collect()))
+    batch = sorted(map(tuple, ingest.ingest_full_crawl(spark, data).collect()))
     assert streamed == batch
 
 
-def test_result_stream_restart(spark, sf001, scratch):
+def test_result_stream_restart(spark, small, scratch):
+    data = small
     src = os.path.join(scratch, "results")
-    staged = split_by(os.path.join(sf001, "race_results.parquet"), os.path.join(scratch, "staged"), "seq", 3)
+    staged = split_by(os.path.join(data, "race_results.parquet"), os.path.join(scratch, "staged"), "landed_at", 3)
+    assert len(staged) == 3
     os.makedirs(src)
-    stored = W.read_stored_tables(spark, sf001)
+    stored = W.read_stored_tables(spark, data)
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     os.link(staged[0], os.path.join(src, "a.parquet"))
     run(S.start_result_stream(spark, src, stored, out, ck, max_files_per_trigger=1))
@@ -81,12 +103,7 @@ def test_result_stream_restart(spark, sf001, scratch):
     os.link(staged[2], os.path.join(src, "c.parquet"))
     os.link(staged[0], os.path.join(src, "a-again.parquet"))
     run(S.start_result_stream(spark, src, stored, out, ck, max_files_per_trigger=1))
-    streamed = {r["seq"]: r["outcome"] for r in S.result_stream_outcomes(spark, out).collect()}
-    all_rows = read_race_results(spark, sf001)
-    batch = {r["seq"]: r["outcome"] for r in R.load_results(all_rows, stored).outcomes.collect()}
-    assert set(streamed) == set(batch)
-    differ = [s for s in batch if batch[s] != streamed[s]]
-    # Files land in seq-interleaved groups, so a key's first landing may differ from its smallest seq;
-    # only the choice among rows sharing a (modality, category, bib) key may change.
-    assert all({batch[s], streamed[s]} <= {"inserted", "duplicate"} for s in differ)
-    assert sum(v == "inserted" for v in streamed.values()) == sum(v == "inserted" for v in batch.values())
+    streamed = sorted(map(tuple, S.result_stream_outcomes(spark, out).collect()))
+    # Files land in landed_at order, so the stream must equal one load ordered by (landed_at, seq).
+    batch = R.load_results(read_race_results(spark, data), stored, order=["landed_at", "seq"]).outcomes
+    assert streamed == sorted(map(tuple, batch.collect()))
