@@ -53,9 +53,20 @@ def crawl_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.crawl_full(flags, flags).select(*PAGE_KEY)
 
 
+def kept_pages(landed: DataFrame, cut) -> DataFrame:
+    """Cut each crawl on the raw landed rows, then collapse repeats: one row per kept page.
+
+    ``cut(landed, flags)`` is a crawl cut-off (``crawl_bounded`` or
+    ``crawl_full``). The walk reads small checkpointed page flags; the
+    cut-off needs only the page key, so it applies before the one shuffle
+    of the HTML, which then feeds the parse directly.
+    """
+    flags = landed_flags(scan_landed_pages(landed))
+    return scan_landed_pages(cut(landed, flags))
+
+
 def crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = landed_pages(spark, data_dir)
-    kept = P.crawl_bounded(pages, None, landed_flags(pages))
+    kept = kept_pages(read_listing_pages(spark, data_dir), lambda p, f: P.crawl_bounded(p, None, f))
     cards = X.dedup_page_links(X.page_anchors(kept))
     return P.crawl_progress(kept, cards)
 
@@ -304,14 +315,15 @@ def load_batches_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- whole flows over landed pages --------------------------------------------
 
 def _ingest(spark: SparkSession, data_dir: str, kept: DataFrame, name: str) -> DataFrame:
-    cards = checkpoint(X.extract_events(kept, DEFAULT_BASE_URL))
+    # The load checkpoints the labelled cards first, so pages are parsed once.
+    cards = X.extract_events(kept, DEFAULT_BASE_URL)
     _, out = run_card_load(spark, cards, _stored(spark, data_dir), name)
     return spark.read.parquet(os.path.join(out, "outcomes")).select(*LOAD_REPORT)
 
 
 def _bounded_pages(spark: SparkSession, data_dir: str, max_pages: int) -> DataFrame:
-    pages = landed_pages(spark, data_dir).filter(F.col("page_num") <= max_pages)
-    return P.crawl_bounded(pages, max_pages, landed_flags(pages))
+    landed = read_listing_pages(spark, data_dir).filter(F.col("page_num") <= max_pages)
+    return kept_pages(landed, lambda p, f: P.crawl_bounded(p, max_pages, f))
 
 
 def ingest_bounded_crawl(spark: SparkSession, data_dir: str, max_pages: int = 2) -> DataFrame:
@@ -321,8 +333,8 @@ def ingest_bounded_crawl(spark: SparkSession, data_dir: str, max_pages: int = 2)
 
 def ingest_full_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crawl pages 0.. up to the first page without events; errors void a crawl."""
-    pages = landed_pages(spark, data_dir)
-    return _ingest(spark, data_dir, P.crawl_full(pages, landed_flags(pages)), "full")
+    kept = kept_pages(read_listing_pages(spark, data_dir), lambda p, f: P.crawl_full(p, f))
+    return _ingest(spark, data_dir, kept, "full")
 
 
 def preview_first_cards(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:

@@ -61,6 +61,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``df`` to the reliable checkpoint folder."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage: write ``df`` once as a table in the shared work folder and read it back.
+
+    Unlike ``DataFrame.checkpoint``, which runs its input once to count it
+    and again to save it, a written table computes the input exactly once;
+    a lost executor only loses work that Spark recomputes from the same
+    deterministic plan.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, "table")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -19,19 +19,25 @@ def url_page_number(url) -> F.Column:
     return F.when(raw.rlike(r"^[+-]?[0-9]+$"), raw.try_cast("int"))
 
 
-def scan_landed_pages(pages: DataFrame) -> DataFrame:
+def scan_landed_pages(pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """Collapse repeated landings to one row per (crawl_id, page_num).
 
     Of the rows for a page, keep the earliest ``fetched_at`` (ties: smallest
     status, then html with NULLs last, then url). Nothing else is dropped,
-    whatever the status. Spark plans the ``row_number() = 1`` filter as a
-    partial ``WindowGroupLimit`` before the shuffle, so repeats are cut
-    map-side and only one row per page crosses the network.
+    whatever the status.
+
+    Pages are hash-partitioned on their key into ``partitions`` partitions
+    (default: the session's ``spark.sql.shuffle.partitions``). The number is
+    explicit on purpose: HTML compresses well, so sizing partitions by
+    shuffled bytes would pack many pages into one task, while parsing them
+    costs CPU in proportion to the uncompressed text. The window reuses this
+    partitioning, so it is the only shuffle of the HTML.
     """
+    n = partitions or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     w = Window.partitionBy(*PAGE_KEY).orderBy(
         F.col("fetched_at").asc(), F.col("status").asc(), F.col("html").asc_nulls_last(),
         F.col("url").asc())
-    return (pages
+    return (pages.repartition(n, *PAGE_KEY)
             .withColumn("_rn", F.row_number().over(w))
             .filter(F.col("_rn") == 1)
             .select("crawl_id", "page_num", "url",

@@ -108,8 +108,9 @@ def _process_crawls(spark: SparkSession, landed: DataFrame, ready: DataFrame, st
                     location: str, batch: int, loaded_at) -> None:
     """Load the ready crawls of the landed pages as warehouse batch ``batch``."""
     wh_dir = os.path.join(location, "warehouse")
-    pages = scan_landed_pages(landed.join(ready, "crawl_id", "left_semi"))
-    cards = checkpoint(X.extract_events(P.crawl_full(pages, checkpoint(P.page_flags(pages)))))
+    landed = landed.join(ready, "crawl_id", "left_semi")
+    flags = checkpoint(P.page_flags(scan_landed_pages(landed)))
+    cards = X.extract_events(scan_landed_pages(P.crawl_full(landed, flags)))
     wh = W.read_warehouse(spark, wh_dir, base=stored, upto_batch=batch - 1)
     load = L.load_cards(cards, wh, loaded_at, materialize=checkpoint)
     outcomes = load.outcomes.withColumn("seq", F.lit(None).cast("bigint"))
