@@ -155,7 +155,10 @@ def start_page_stream(spark: SparkSession, source: str, stored: W.Warehouse, loc
         landed = _read_side(spark, landed_dir, schemas.LISTING_PAGES, done_batches + [b]).drop("batch_id")
         done = _read_side(spark, os.path.join(location, "crawls"), PAGE_STATE, done_batches).select("crawl_id")
         ready = checkpoint(_ready_crawls(landed, done, flush=False))
-        _process_crawls(spark, landed, ready, stored, location, b, loaded_at)
+        if ready.isEmpty():
+            W.write_batch(spark, wh_dir, b, {})
+        else:
+            _process_crawls(spark, landed, ready, stored, location, b, loaded_at)
 
     return (reader.writeStream.foreachBatch(on_batch)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
@@ -170,6 +173,8 @@ def flush_page_stream(spark: SparkSession, location: str, stored: W.Warehouse,
                         done_batches).drop("batch_id")
     done = _read_side(spark, os.path.join(location, "crawls"), PAGE_STATE, done_batches).select("crawl_id")
     ready = checkpoint(_ready_crawls(landed, done, flush=True))
+    if ready.isEmpty():
+        return
     last = max(done_batches) if done_batches else 0
     b = last + 1 if last % 2 == 0 else last + 2
     _process_crawls(spark, landed, ready, stored, location, b, loaded_at)
