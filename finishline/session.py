@@ -71,4 +71,4 @@ def checkpoint(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = run_dir(spark, "table")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
