@@ -39,6 +39,9 @@ from finishline.llm.texts import LOWER, Hasher, Words, mix, shingle_hashes, text
 BLOCK_NGRAMS = 1_000_000
 #: Nodes that a task remembers in order not to send the pieces of copies again.
 REMEMBERED = 500_000
+#: Ids of texts in candidate groups are hashed to so many slots. All slots are a few MB, whatever the input, so they
+#: can be broadcast to leave most other texts out of the shuffle.
+SLOTS = 1 << 20
 
 
 def ngram_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -213,8 +216,10 @@ def ngram_join(documents: DataFrame, id_column: str = "doc_id", text_column: str
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .select("doc", "node", "copies", "root", "block", F.least("block", "other").alias("block_a"),
                        F.greatest("block", "other").alias("block_b")))
+    slot = F.pmod(F.xxhash64("doc"), F.lit(SLOTS)).alias("slot")
+    near = texts.select("*", slot).join(F.broadcast(members.select(slot).distinct()), "slot", "left_semi").drop("slot")
     compared = checkpoint(
-        members.join(texts, "doc").groupBy("root", "block_a", "block_b")
+        members.join(near, "doc").groupBy("root", "block_a", "block_b")
         .applyInArrow(_compare(size, percent), "a bigint, b bigint, links bigint"))
     links = compared.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     linked = connected_components(compared.select("a", "b"))

@@ -156,6 +156,7 @@ def _surroundings(length: int):
 def _refine(length: int):
     """From surroundings sorted by gram: the bytes that repeated strings cover."""
     def spans(table: pa.Table) -> pa.RecordBatch:
+        known = np.flatnonzero(table["known"].to_numpy())
         data, offsets = text_bytes(table["content"].combine_chunks())
         counts = np.maximum(np.diff(offsets) - length + 1, 0)
         starts = _ranges(offsets[:-1], counts)
@@ -165,9 +166,11 @@ def _refine(length: int):
         new, lengths = run_lengths(owner)
         end = new + lengths - 1
         own = owner[new]
-        first = table["first"].to_numpy()[own]
-        return pa.record_batch([table["text_key"].to_numpy()[own], first + starts[new] - offsets[own],
-                                first + starts[end] - offsets[own] + length], ["text_key", "start", "end"])
+        key, first, size = (table[c].to_numpy() for c in ("text_key", "first", "size"))
+        return pa.record_batch([np.concatenate((key[own], key[known])),
+                                np.concatenate((first[own] + starts[new] - offsets[own], first[known])),
+                                np.concatenate((first[own] + starts[end] - offsets[own] + length, first[known] + size[known]))],
+                               ["text_key", "start", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -175,7 +178,7 @@ def _refine(length: int):
             for at in range(0, batch.num_rows, 2000):
                 part = batch.slice(at, 2000)
                 waiting.append(part)
-                size += part.column(4).get_total_buffer_size() * part.num_rows // batch.num_rows
+                size += part.column(5).nbytes
                 gram = part.column(0).to_numpy(zero_copy_only=False)
                 if size > TOGETHER_BYTES:
                     table = pa.Table.from_batches(waiting)
@@ -183,7 +186,7 @@ def _refine(length: int):
                     if whole:
                         yield spans(table.slice(0, whole))
                         waiting = table.slice(whole).combine_chunks().to_batches()
-                        size = sum(x.column(4).nbytes for x in waiting)
+                        size = sum(x.column(5).nbytes for x in waiting)
         if waiting:
             yield spans(pa.Table.from_batches(waiting))
     return run
@@ -245,17 +248,13 @@ def remove_repeated_strings(documents: DataFrame, id_column: str = "doc_id", tex
 
     def chosen(condition: str) -> DataFrame:
         return texts.join(own.agg(F.collect_set(F.expr(f"case when {condition} then gram end")).alias("grams")), "text_key").where(
-            "size(grams) > 0").select("text_key", "text", "grams")
+            "size(grams) > 0").select("text_key", "text", "grams", "doc_id")  # all columns, so that texts are shuffled once for both joins
 
-    around = chosen(f"n <= {MOST_TOGETHER}").mapInArrow(
+    spans = chosen(f"n <= {MOST_TOGETHER}").mapInArrow(
         _surroundings(length), "gram bigint, text_key bigint, first bigint, size bigint, known boolean, content binary")
-    around = checkpoint(around)
-    spans = around.where("known").select("text_key", F.col("first").alias("start"), F.expr("first + size").alias("end")).unionByName(
-        around.where("length(content) > 0").select("gram", "text_key", "first", "size", "content")
-        .repartition("gram").sortWithinPartitions("gram").mapInArrow(_refine(length), span))
+    spans = spans.repartition("gram").sortWithinPartitions("gram").mapInArrow(_refine(length), span)
     if often.where(F.col("n") > MOST_TOGETHER).head(1):
         strings = chosen(f"n > {MOST_TOGETHER}").mapInArrow(_strings(length), "string bigint, text_key bigint, first bigint, start bigint")
-        strings = checkpoint(strings)
         twice = strings.groupBy("string").count().where("count > 1")
         spans = spans.unionByName(strings.join(twice, "string").groupBy("text_key", "first").agg(
             F.min("start").alias("start"), (F.max("start") + length).alias("end")).select("text_key", "start", "end"))
