@@ -122,7 +122,7 @@ def is_listed_state(abbreviation) -> Column:
 
 
 def all_digits(c) -> Column:
-    return _col(c).rlike(r"^[0-9]+$")
+    return _col(c).rlike(r"^[0-9]+\z")
 
 
 def digits_value_in(c, lo: int, hi: int) -> Column:

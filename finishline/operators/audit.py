@@ -58,7 +58,7 @@ def audit_columns(tables: dict[str, DataFrame]) -> DataFrame:
         failed = F.filter(
             F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in column_rules(t)]),
             lambda x: x.isNotNull())
-        frames.append(df.select(F.lit(t).alias("table_name"), F.col("id").cast("bigint").alias("row_id"),
+        frames.append(df.select(F.lit(f"wh_{t}").alias("table_name"), F.col("id").cast("bigint").alias("row_id"),
                                 F.explode(failed).alias("rule")))
     return _union(frames)
 
@@ -71,7 +71,7 @@ def audit_unique(tables: dict[str, DataFrame]) -> DataFrame:
         repeated = (rows.groupBy(*key).agg(F.count(F.lit(1)).alias("group_size"))
                     .filter(F.col("group_size") > 1))
         frames.append(rows.join(repeated, key).select(
-            F.lit(name).alias("constraint_name"), F.lit(t).alias("table_name"),
+            F.lit(name).alias("constraint_name"), F.lit(f"wh_{t}").alias("table_name"),
             F.col("id").cast("bigint").alias("row_id"), F.col("group_size").cast("bigint")))
     return _union(frames)
 
@@ -83,7 +83,7 @@ def audit_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
         ids = tables[parent].select(F.col("id").alias("_pid")).distinct()
         c = tables[child].filter(F.col(col).isNotNull()).select("id", col)
         frames.append(c.join(ids, c[col] == ids["_pid"], "left_anti").select(
-            F.lit(name).alias("constraint_name"), F.lit(child).alias("table_name"),
+            F.lit(name).alias("constraint_name"), F.lit(f"wh_{child}").alias("table_name"),
             F.col("id").cast("bigint").alias("row_id"), F.col(col).cast("bigint").alias("missing_id")))
     return _union(frames)
 
@@ -97,7 +97,7 @@ def audit_warehouse(tables: dict[str, DataFrame]) -> DataFrame:
 
 def table_sizes(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([tables[t].agg(F.count(F.lit(1)).alias("table_rows"))
-                   .select(F.lit(t).alias("table_name"), "table_rows") for t in WAREHOUSE_TABLES])
+                   .select(F.lit(f"wh_{t}").alias("table_name"), "table_rows") for t in WAREHOUSE_TABLES])
 
 
 def audit_summary(violations: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:

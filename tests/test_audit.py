@@ -29,19 +29,19 @@ def test_seeded_violations(spark):
     )
     got = {(r["table_name"], r["row_id"], r["rule"]) for r in A.audit_warehouse(tables(wh)).collect()}
     expected = {
-        ("state", 2, "too_long:abbreviation"), ("state", 1, "uq_state_name"), ("state", 2, "uq_state_name"),
-        ("city", 1, "not_null:name"), ("city", 2, "fk_city_state"), ("city", 3, "fk_city_state"),
-        ("city", 2, "uq_city_state"), ("city", 3, "uq_city_state"),
-        ("date", 1, "check:day_of_week"),
-        ("event", 1, "uq_event_hash"), ("event", 2, "uq_event_hash"), ("event", 2, "fk_event_city"),
-        ("modality", 1, "check:distance"), ("modality", 1, "check:finishers"),
-        ("category", 1, "too_long:name"),
-        ("result", 1, "check:overall_pos"),
+        ("wh_state", 2, "too_long:abbreviation"), ("wh_state", 1, "uq_state_name"), ("wh_state", 2, "uq_state_name"),
+        ("wh_city", 1, "not_null:name"), ("wh_city", 2, "fk_city_state"), ("wh_city", 3, "fk_city_state"),
+        ("wh_city", 2, "uq_city_state"), ("wh_city", 3, "uq_city_state"),
+        ("wh_date", 1, "check:day_of_week"),
+        ("wh_event", 1, "uq_event_hash"), ("wh_event", 2, "uq_event_hash"), ("wh_event", 2, "fk_event_city"),
+        ("wh_modality", 1, "check:distance"), ("wh_modality", 1, "check:finishers"),
+        ("wh_category", 1, "too_long:name"),
+        ("wh_result", 1, "check:overall_pos"),
     }
     assert got == expected
     summary = {(r["table_name"], r["rule"]): (r["violations"], r["table_rows"])
                for r in A.audit_summary(A.audit_warehouse(tables(wh)), tables(wh)).collect()}
-    assert summary[("city", "fk_city_state")] == (2, 3)
+    assert summary[("wh_city", "fk_city_state")] == (2, 3)
 
 
 def test_clean_after_load(spark):
