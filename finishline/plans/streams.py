@@ -30,10 +30,10 @@ def stream_card_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "page-stream")
     stored = W.read_stored_tables(spark, data_dir)
-    q = S.start_page_stream(spark, table_path(data_dir, "listing_pages"), stored, out,
+    q = S.start_page_stream(spark, table_path(data_dir, "listing_pages"), out,
                             os.path.join(out, "checkpoint"))
     q.awaitTermination()
-    S.flush_page_stream(spark, out, stored)
+    S.load_landed_pages(spark, out, stored)
     return S.page_stream_outcomes(spark, out)
 
 

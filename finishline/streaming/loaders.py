@@ -101,90 +101,51 @@ def card_outcome_counts(outcomes: DataFrame) -> DataFrame:
 
 # -- pages ---------------------------------------------------------------------
 
-PAGE_STATE = T.StructType([T.StructField("crawl_id", T.LongType()), T.StructField("batch_id", T.LongType())])
-
-
-def _process_crawls(spark: SparkSession, landed: DataFrame, ready: DataFrame, stored: W.Warehouse,
-                    location: str, batch: int, loaded_at) -> None:
-    """Load the ready crawls of the landed pages as warehouse batch ``batch``."""
-    wh_dir = os.path.join(location, "warehouse")
-    landed = landed.join(ready, "crawl_id", "left_semi")
-    flags = checkpoint(P.page_flags(scan_landed_pages(landed)))
-    cards = X.extract_events(scan_landed_pages(P.crawl_full(landed, flags)))
-    wh = W.read_warehouse(spark, wh_dir, base=stored, upto_batch=batch - 1)
-    load = L.load_cards(cards, wh, loaded_at, materialize=checkpoint)
-    outcomes = load.outcomes.withColumn("seq", F.lit(None).cast("bigint"))
-    _write_side(outcomes.select(*[f.name for f in OUTCOME_SCHEMA.fields if f.name != "batch_id"]),
-                os.path.join(location, "outcomes"), batch)
-    _write_side(ready, os.path.join(location, "crawls"), batch)
-    W.write_batch(spark, wh_dir, batch, load.changes())
-
-
-def _ready_crawls(landed: DataFrame, done: DataFrame, flush: bool) -> DataFrame:
-    """Crawls to load now: complete ones below the first incomplete one (all landed ones when flushing).
+def start_page_stream(spark: SparkSession, source: str, location: str, checkpoint_dir: str,
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Land listing pages as they arrive. ``load_landed_pages`` turns them into events.
 
-    A crawl is complete once its full walk stops at a page without events or
-    an HTTP error; loading only the complete prefix in crawl order keeps the
-    result equal to loading all crawls in crawl order.
+    Which crawl owns a new event depends on the order of crawls, not on when
+    their pages land, and a later page can change where a crawl stops. So
+    pages are only kept here; a replayed batch replaces its own pages.
     """
-    walk = P.crawl_walk(checkpoint(P.page_flags(scan_landed_pages(landed))), 0)
-    status = (walk.join(done, "crawl_id", "left_anti")
-              .select("crawl_id", F.coalesce(F.col("stop_reason").isin("no_events", "http_error"),
-                                             F.lit(False)).alias("complete")))
-    if flush:
-        return status.select("crawl_id")
-    first_open = status.filter(~F.col("complete")).agg(F.min("crawl_id")).scalar()
-    return (status.filter(F.col("complete") & F.coalesce(F.col("crawl_id") < first_open, F.lit(True)))
-            .select("crawl_id"))
-
-
-def start_page_stream(spark: SparkSession, source: str, stored: W.Warehouse, location: str,
-                      checkpoint_dir: str, loaded_at=L.DEFAULT_LOADED_AT,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Land listing pages as they arrive; load each crawl once its page without events has landed."""
-    wh_dir = os.path.join(location, "warehouse")
-    landed_dir = os.path.join(location, "landed")
-    reader = stream_reader(spark, source, schemas.LISTING_PAGES, max_files_per_trigger)
+    landed, log = os.path.join(location, "landed"), os.path.join(location, "landed-log")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # Stream batches take even numbers and end-of-input flushes odd ones,
-        # so a restarted stream never overwrites what a flush wrote.
-        b = 2 * (batch_id + 1)
-        _write_side(batch, landed_dir, b)
-        done_batches = _done_before(spark, wh_dir, b)
-        landed = _read_side(spark, landed_dir, schemas.LISTING_PAGES, done_batches + [b]).drop("batch_id")
-        done = _read_side(spark, os.path.join(location, "crawls"), PAGE_STATE, done_batches).select("crawl_id")
-        ready = checkpoint(_ready_crawls(landed, done, flush=False))
-        if ready.isEmpty():
-            W.write_batch(spark, wh_dir, b, {})
-        else:
-            _process_crawls(spark, landed, ready, stored, location, b, loaded_at)
-
-    return (reader.writeStream.foreachBatch(on_batch)
+        _write_side(batch, landed, batch_id + 1)
+        W.write_batch(spark, log, batch_id + 1, {})
+
+    return (stream_reader(spark, source, schemas.LISTING_PAGES, max_files_per_trigger).writeStream.foreachBatch(on_batch)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
-def flush_page_stream(spark: SparkSession, location: str, stored: W.Warehouse,
-                      loaded_at=L.DEFAULT_LOADED_AT) -> None:
-    """At the end of the input, load every crawl that has landed but is not loaded yet."""
-    wh_dir = os.path.join(location, "warehouse")
-    done_batches = W.committed_batches(spark, wh_dir)
+def load_landed_pages(spark: SparkSession, location: str, stored: W.Warehouse, loaded_at=L.DEFAULT_LOADED_AT) -> None:
+    """Load all crawls landed so far, in crawl order, in place of any earlier load of this stream."""
     landed = _read_side(spark, os.path.join(location, "landed"), schemas.LISTING_PAGES,
-                        done_batches).drop("batch_id")
-    done = _read_side(spark, os.path.join(location, "crawls"), PAGE_STATE, done_batches).select("crawl_id")
-    ready = checkpoint(_ready_crawls(landed, done, flush=True))
-    if ready.isEmpty():
-        return
-    last = max(done_batches) if done_batches else 0
-    b = last + 1 if last % 2 == 0 else last + 2
-    _process_crawls(spark, landed, ready, stored, location, b, loaded_at)
+                        W.committed_batches(spark, os.path.join(location, "landed-log"))).drop("batch_id")
+    flags = checkpoint(P.page_flags(scan_landed_pages(landed)))
+    cards = X.extract_events(scan_landed_pages(P.crawl_full(landed, flags)))
+    load = L.load_cards(cards, stored, loaded_at, materialize=checkpoint)
+    n = max(W.committed_batches(spark, os.path.join(location, "loads")), default=0) + 1
+    outcomes = load.outcomes.withColumn("seq", F.lit(None).cast("bigint"))
+    _write_side(outcomes.select(*[f.name for f in OUTCOME_SCHEMA.fields if f.name != "batch_id"]), os.path.join(location, f"load-{n}", "outcomes"), n)
+    W.write_batch(spark, os.path.join(location, f"load-{n}", "warehouse"), n, load.changes())
+    W.write_batch(spark, os.path.join(location, "loads"), n, {})
 
 
 def page_stream_outcomes(spark: SparkSession, location: str) -> DataFrame:
-    return card_stream_outcomes(spark, location).select(
+    """Outcome of every card of the last load."""
+    n = max(W.committed_batches(spark, os.path.join(location, "loads")), default=0)
+    return _read_side(spark, os.path.join(location, f"load-{n}", "outcomes"), OUTCOME_SCHEMA, [n]).select(
         *CARD_KEY, "slug", "hash_slug", "outcome", "modalities_written")
 
 
+def page_stream_warehouse(spark: SparkSession, location: str, stored: W.Warehouse) -> W.Warehouse:
+    """The stored warehouse with what the last load added."""
+    n = max(W.committed_batches(spark, os.path.join(location, "loads")), default=0)
+    return W.read_warehouse(spark, os.path.join(location, f"load-{n}", "warehouse"), base=stored)
+
+
 # -- results -------------------------------------------------------------------
 
 RESULT_OUTCOME = T.StructType([T.StructField("seq", T.LongType()), T.StructField("outcome", T.StringType()),
@@ -204,9 +165,9 @@ def start_result_stream(spark: SparkSession, source: str, stored: W.Warehouse, l
         seen = _read_side(spark, out_dir, RESULT_OUTCOME, done).select("seq")
         fresh = batch.join(seen, "seq", "left_anti")
         wh = W.read_warehouse(spark, wh_dir, base=stored, upto_batch=b - 1)
-        load = R.load_results(fresh, wh, order=["landed_at", "seq"])
+        load = R.load_results(fresh, wh, order=["landed_at", "seq"], materialize=checkpoint)
         _write_side(load.outcomes, out_dir, b)
-        _write_side(load.rejected.select("seq", "reason"), os.path.join(location, "rejected"), b)
+        _write_side(load.rejected, os.path.join(location, "rejected"), b)
         W.write_batch(spark, wh_dir, b, {"category": load.category_new, "result": load.result_new})
 
     return (reader.writeStream.foreachBatch(load_batch)

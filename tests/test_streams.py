@@ -70,23 +70,21 @@ def test_card_stream_restart_and_replay(spark, small, scratch):
 
 
 def test_page_stream_matches_full_crawl(spark, small, scratch):
-    data = small
+    """Pages land by time, so crawls come in parts and out of order; each part is loaded, and the first lands twice."""
     src = os.path.join(scratch, "pages")
-    staged = split_by(os.path.join(data, "listing_pages.parquet"), os.path.join(scratch, "staged"), "crawl_id", 0)
+    staged = split_by(os.path.join(small, "listing_pages.parquet"), os.path.join(scratch, "staged"), "fetched_at", 3)
     os.makedirs(src)
-    stored = W.read_stored_tables(spark, data)
+    stored = W.read_stored_tables(spark, small)
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    half = max(1, len(staged) // 2)
-    for f in staged[:half]:
-        os.link(f, os.path.join(src, os.path.basename(f)))
-    run(S.start_page_stream(spark, src, stored, out, ck, max_files_per_trigger=1))
-    for f in staged[half:]:
-        os.link(f, os.path.join(src, os.path.basename(f)))
-    run(S.start_page_stream(spark, src, stored, out, ck, max_files_per_trigger=1))
-    S.flush_page_stream(spark, out, stored)
+    for name, f in enumerate([*staged, staged[0]]):
+        os.link(f, os.path.join(src, f"{name}.parquet"))
+        run(S.start_page_stream(spark, src, out, ck, max_files_per_trigger=1))
+        if name != 1:
+            S.load_landed_pages(spark, out, stored)
     streamed = sorted(map(tuple, S.page_stream_outcomes(spark, out).collect()))
-    batch = sorted(map(tuple, ingest.ingest_full_crawl(spark, data).collect()))
-    assert streamed == batch
+    assert streamed == sorted(map(tuple, ingest.ingest_full_crawl(spark, small).collect()))
+    inserted = {r[5] for r in streamed if r[5] == "inserted"} and sum(r[5] == "inserted" for r in streamed)
+    assert S.page_stream_warehouse(spark, out, stored).event.count() == stored.event.count() + inserted
 
 
 def test_result_stream_restart(spark, small, scratch):
