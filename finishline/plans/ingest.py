@@ -21,7 +21,7 @@ from finishline.operators import validate as V
 from finishline.schemas import CARD_KEY, DEFAULT_BASE_URL, PAGE_KEY
 from finishline.session import checkpoint, run_dir
 from finishline.sources import warehouse as W
-from finishline.sources.pages import scan_landed_pages
+from finishline.sources.pages import scan_landed_pages, spread_for_parsing
 from finishline.sources.tables import read_event_cards, read_listing_pages
 
 LOAD_REPORT = ["crawl_id", "page_num", "card_pos", "slug", "hash_slug", "outcome", "modalities_written"]
@@ -54,21 +54,22 @@ def crawl_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kept_pages(landed: DataFrame, cut) -> DataFrame:
-    """Cut each crawl on the raw landed rows, then collapse repeats: one row per kept page.
+    """Collapse repeats and cut each crawl: one row per kept page, ready to be parsed.
 
-    ``cut(landed, flags)`` is a crawl cut-off (``crawl_bounded`` or
-    ``crawl_full``). The walk reads small checkpointed page flags; the
-    cut-off needs only the page key, so it applies before the one shuffle
-    of the HTML, which then feeds the parse directly.
+    ``cut(pages, flags)`` is a crawl cut-off (``crawl_bounded`` or
+    ``crawl_full``). The walk reads small checkpointed page flags only.
     """
-    flags = landed_flags(scan_landed_pages(landed))
-    return scan_landed_pages(cut(landed, flags))
+    pages = scan_landed_pages(landed)
+    return spread_for_parsing(cut(pages, landed_flags(pages)), landed)
 
 
 def crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = kept_pages(read_listing_pages(spark, data_dir), lambda p, f: P.crawl_bounded(p, None, f))
+    landed = read_listing_pages(spark, data_dir)
+    pages = scan_landed_pages(landed)
+    flags = landed_flags(pages)
+    kept = spread_for_parsing(P.crawl_bounded(pages, None, flags), landed)
     cards = X.dedup_page_links(X.page_anchors(kept))
-    return P.crawl_progress(kept, cards)
+    return P.crawl_progress(P.crawl_bounded(flags, None, flags), cards)
 
 
 def crawl_stop_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,12 +79,17 @@ def crawl_stop_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- cards -------------------------------------------------------------------
 
+def _pages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    landed = read_listing_pages(spark, data_dir)
+    return spread_for_parsing(scan_landed_pages(landed), landed)
+
+
 def explode_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.explode_cards(landed_pages(spark, data_dir), DEFAULT_BASE_URL)
+    return X.explode_cards(_pages_to_parse(spark, data_dir), DEFAULT_BASE_URL)
 
 
 def _kept_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.dedup_page_links(X.page_anchors(landed_pages(spark, data_dir), DEFAULT_BASE_URL))
+    return X.dedup_page_links(X.page_anchors(_pages_to_parse(spark, data_dir), DEFAULT_BASE_URL))
 
 
 def dedup_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +126,7 @@ def card_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.extract_events(landed_pages(spark, data_dir), DEFAULT_BASE_URL)
+    return X.extract_events(_pages_to_parse(spark, data_dir), DEFAULT_BASE_URL)
 
 
 def card_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

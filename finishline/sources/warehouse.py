@@ -147,21 +147,25 @@ def write_batches(spark: SparkSession, location: str, changes: dict[str, DataFra
     """
     if batch_col is None and (isinstance(batch_ids, DataFrame) or len(batch_ids) != 1):
         raise ValueError("rows of several batches need a batch column")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+
+    def write(df: DataFrame, name: str) -> None:
+        # Rows of a batch go to one task, or to several by size, so a batch is few files however many tasks made it.
+        df = df.hint("rebalance", "batch_id") if batch_col else df
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(os.path.join(location, name)))
+
     for t in WAREHOUSE_TABLES:
         df = changes.get(t)
         if df is None:
             continue
         b = F.col(batch_col) if batch_col else F.lit(batch_ids[0])
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in WAREHOUSE[t].fields]
-        out = df.select(*cols, b.cast("bigint").alias("batch_id"))
-        out.write.mode("overwrite").partitionBy("batch_id").parquet(os.path.join(location, t))
+        write(df.select(*cols, b.cast("bigint").alias("batch_id")), t)
     if isinstance(batch_ids, DataFrame):
         commits = batch_ids.select(F.col(batch_ids.columns[0]).cast("bigint").alias("batch_id")).distinct()
     else:
         commits = spark.createDataFrame([(int(b),) for b in batch_ids], "batch_id bigint")
-    (commits.select(F.current_timestamp().alias("committed_at"), "batch_id")
-     .write.mode("overwrite").partitionBy("batch_id").parquet(os.path.join(location, "_commits")))
+    write(commits.select(F.current_timestamp().alias("committed_at"), "batch_id"), "_commits")
 
 
 def write_batch(spark: SparkSession, location: str, batch_id: int, changes: dict[str, DataFrame]) -> None:

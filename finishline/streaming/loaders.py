@@ -17,7 +17,7 @@ from finishline.operators import results as R
 from finishline.schemas import CARD_KEY
 from finishline.session import checkpoint
 from finishline.sources import warehouse as W
-from finishline.sources.pages import scan_landed_pages
+from finishline.sources.pages import scan_landed_pages, spread_for_parsing
 
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -44,9 +44,8 @@ def _read_side(spark: SparkSession, path: str, schema: T.StructType, batches: li
 
 
 def _write_side(df: DataFrame, path: str, batch: int) -> None:
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (df.withColumn("batch_id", F.lit(batch).cast("bigint"))
-     .write.mode("overwrite").partitionBy("batch_id").parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
 def stream_reader(spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None):
@@ -123,8 +122,9 @@ def load_landed_pages(spark: SparkSession, location: str, stored: W.Warehouse, l
     """Load all crawls landed so far, in crawl order, in place of any earlier load of this stream."""
     landed = _read_side(spark, os.path.join(location, "landed"), schemas.LISTING_PAGES,
                         W.committed_batches(spark, os.path.join(location, "landed-log"))).drop("batch_id")
-    flags = checkpoint(P.page_flags(scan_landed_pages(landed)))
-    cards = X.extract_events(scan_landed_pages(P.crawl_full(landed, flags)))
+    pages = scan_landed_pages(landed)
+    flags = checkpoint(P.page_flags(pages))
+    cards = X.extract_events(spread_for_parsing(P.crawl_full(pages, flags), landed))
     load = L.load_cards(cards, stored, loaded_at, materialize=checkpoint)
     n = max(W.committed_batches(spark, os.path.join(location, "loads")), default=0) + 1
     outcomes = load.outcomes.withColumn("seq", F.lit(None).cast("bigint"))
