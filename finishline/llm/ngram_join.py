@@ -179,7 +179,9 @@ def _compare(size: int, percent: int):
                 links[j] += copies[i]
                 joined = np.unique(np.append(root[j], root[i]))
                 root[np.isin(root, joined)] = joined[0]
-        return pa.table({"a": nodes, "b": nodes[root], "links": links})
+        least = nodes.copy()
+        np.minimum.at(least, root, nodes)
+        return pa.table({"a": nodes, "b": least[root], "links": links})
     return run
 
 
@@ -205,7 +207,7 @@ def ngram_join(documents: DataFrame, id_column: str = "doc_id", text_column: str
 
     met = (texts.select("text").mapInArrow(_emit_pieces(size, percent), "piece bigint, node bigint")
            .repartition("piece").sortWithinPartitions("piece", "node")
-           .mapInArrow(_meetings, "a bigint, b bigint").distinct())
+           .mapInArrow(_meetings, "a bigint, b bigint"))
     groups = connected_components(met)
 
     blocks = F.ceil(F.sum("n_ngrams") / BLOCK_NGRAMS).cast("int")
