@@ -106,21 +106,24 @@ def train(shares: np.ndarray, labels: list[str], dimensions: int = 16, epochs: i
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Subword shares of each labelled text, and of a piece of it of about 60 bytes."""
+    """Subword shares of each labelled text, and of a piece of it of about 60 bytes, without the zeros."""
     for batch in batches:
         for part in text_slices(batch):
             for language, text in zip(part.column(1).to_pylist(), part.column(0).to_pylist()):
                 words = text.split()
                 middle = len(words) // 2
                 shares = subword_shares(pa.array([text, " ".join(words[middle:middle + 10])], pa.string()))
-                yield pa.record_batch([[language] * 2, [x.tobytes() for x in shares]], ["language", "shares"])
+                places = [np.flatnonzero(x).astype(np.int32) for x in shares]
+                yield pa.record_batch([[language] * 2, [p.tobytes() for p in places], [x[p].tobytes() for x, p in zip(shares, places)]],
+                                      ["language", "places", "shares"])
 
 
 def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", most_texts: int = MOST_TEXTS) -> LanguageModel:
     """Train on at most about ``most_texts`` of the labelled texts, evenly over the languages.
 
-    Which texts are taken depends on their content alone. Rows without a
-    language or a letter are left out.
+    Which texts are taken depends on their content alone, and equal ones are
+    taken once, so that copies can't swell the sample. Rows without a language
+    or a letter are left out.
     """
     rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("language"))
     rows = rows.where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -128,11 +131,13 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
     if not sizes:
         return LanguageModel([], np.zeros((ROWS, 0), np.float32), np.zeros(0), 0.0)
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, max(20, most_texts / len(sizes)) / n))])
-    chance = F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1_000_000)) / 1_000_000
-    sample = rows.where(chance < share[F.col("language")]).mapInArrow(_features, "language string, shares binary").toArrow()
-    order = np.lexsort((sample["shares"].to_numpy(), sample["language"].to_numpy()))
-    shares = np.stack([np.frombuffer(x, np.float32) for x in sample["shares"].to_pylist()])[order]
-    return train(shares, [sample["language"][int(i)].as_py() for i in order])
+    chance = F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1 << 52)) / (1 << 52)
+    chosen = rows.where(chance < share[F.col("language")]).dropDuplicates(["text", "language"])
+    sample = sorted(zip(*chosen.mapInArrow(_features, "language string, places binary, shares binary").toArrow().to_pydict().values()))
+    shares = np.zeros((len(sample), ROWS), np.float32)
+    for row, (_, places, values) in zip(shares, sample):
+        row[np.frombuffer(places, np.int32)] = np.frombuffer(values, np.float32)
+    return train(shares, [language for language, _, _ in sample])
 
 
 def identify(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
