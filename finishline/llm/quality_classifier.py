@@ -75,10 +75,14 @@ def train(x: np.ndarray, label: np.ndarray, shrinkage: float = 0.3, ridge: float
 
 
 def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "quality", most_texts: int = MOST_TEXTS) -> QualityModel:
-    """Train on at most about ``most_texts`` rows, chosen by their texts' hash; label 1 is good, 0 bad, null is left out."""
+    """Train on at most about ``most_texts`` different texts, chosen by their hash; label 1 is good, 0 bad, null is left out.
+
+    Equal texts with the same label are taken once, so that copies can't swell the sample.
+    """
     rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label")).where("label in (0, 1)")
     share = min(1.0, most_texts / max(1, rows.count()))
-    rows = rows.where(F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1_000_000)) < share * 1_000_000)
+    chance = F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1 << 52)) / (1 << 52)
+    rows = rows.where(chance < share).dropDuplicates(["text", "label"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
