@@ -1,18 +1,20 @@
+import math
+
 import pytest
 
-from finishline.llm.mixing import cycle, mix_sources, tempered_weights, whole_shares
+from finishline.llm.mixing import mix_sources, schedule, tempered_weights
 
 
-@pytest.mark.parametrize("weights", [{"a": 1}, {"a": 0.5, "b": 0.3, "c": 0.2}, {f"s{i}": i + 1 for i in range(20)}, {"a": 1e9, "b": 1, "c": 1}])
-def test_no_source_is_a_whole_block_off_its_share(spark, weights):
-    shares = whole_shares(weights, 300)
-    had, turns = dict.fromkeys(shares, 0), sum(shares.values())
-    rows = sorted(map(tuple, cycle(spark, shares).collect()))
-    assert [r[0] for r in rows] == list(range(turns)) and turns == 300
-    for turn, source, nth in rows:
-        assert had[source] == nth
-        had[source] += 1
-        assert all(abs(had[s] - shares[s] * (turn + 1) / turns) < 1 for s in shares)
+@pytest.mark.parametrize("weights", [[1], [0.5, 0.3, 0.2], [1] * 21, [i + 1 for i in range(20)], [1e9, 1, 1], [1000, *[1] * 700], [(i + 1) ** -0.5 for i in range(500)]])
+def test_no_source_is_ever_a_whole_block_off_its_weight(spark, weights):
+    turns, total = 5000, math.fsum(weights)
+    sources = [(str(i), math.ceil(w / total * turns) + 1, float(w)) for i, w in enumerate(weights)]
+    rows = sorted(map(tuple, schedule(spark.createDataFrame(sources, "source string, blocks bigint, weight double")).collect()))
+    assert len(rows) == sum(blocks for _, blocks, _ in sources) and [r[0] for r in rows[:turns]] == list(range(turns))
+    had = [0] * len(weights)
+    for turn, source in rows[:turns]:
+        had[int(source)] += 1
+        assert all(abs(n - w / total * (turn + 1)) < 1 + 1e-6 for n, w in zip(had, weights))
 
 
 def test_mixed_text_has_the_target_shares(spark):
