@@ -78,10 +78,12 @@ def schedule(sources: DataFrame) -> DataFrame:
     return sources.agg(F.array_sort(F.collect_list(one)).alias("all")).select(F.inline(_let(F.col("all"), _turns)))
 
 
-def tempered_weights(documents: DataFrame, source_column: str = "source", exponent: float = 0.5, most: int = 500) -> DataFrame:
-    """``(source, weight)`` of the ``most`` largest sources: their numbers of documents to the power ``exponent``."""
-    sizes = documents.where(F.col(source_column).isNotNull()).groupBy(F.col(source_column).alias("source")).count()
-    return sizes.orderBy(F.desc("count"), "source").limit(most).select("source", F.pow("count", F.lit(exponent)).alias("weight"))
+def tempered_weights(documents: DataFrame, source_column: str = "source", exponent: float = 0.5) -> DataFrame:
+    """``(source, weight)`` of every source: its number of documents to the power ``exponent``.
+
+    Documents without a source count as one more source, named null.
+    """
+    return documents.groupBy(F.col(source_column).alias("source")).agg(F.pow(F.count("*"), F.lit(exponent)).alias("weight"))
 
 
 def mix_sources(documents: DataFrame, weights: DataFrame | dict[str | None, float], source_column: str = "source", text_column: str = "text",

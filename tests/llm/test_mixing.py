@@ -17,6 +17,16 @@ def test_no_source_is_ever_a_whole_block_off_its_weight(spark, weights):
         assert all(abs(n - w / total * (turn + 1)) < 1 + 1e-6 for n, w in zip(had, weights))
 
 
+def test_every_source_has_its_own_weight(spark):
+    """Made-up documents: 600 sources of one block each, one of 300 blocks, and rows without a source."""
+    rows = [(i, "x" * 10, f"s{i}") for i in range(600)] + [(i, "x" * 10, "big" if i % 4 else None) for i in range(600, 1000)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    weights = {r.source: r.weight for r in tempered_weights(df).collect()}
+    assert len(weights) == 602 and weights["s599"] == 1 and weights["big"] == 300 ** 0.5 and weights[None] == 10
+    turns = {r.doc_id: r.mix_turn for r in mix_sources(df, tempered_weights(df), block_chars=10).collect()}
+    assert len(set(turns.values())) == 1000 and max(turns[i] for i in range(600)) < 600 + 10 + 300 ** 0.5 + 1
+
+
 def test_mixed_text_has_the_target_shares(spark):
     """Made-up documents: one source has most of them, and two have no weight."""
     source = lambda i: None if i % 50 == 1 else "new" if i % 50 == 2 else "big" if i % 10 else "small"
