@@ -1,12 +1,15 @@
 """Preparing a document corpus for training: filter, deduplicate, redact, mix and tokenize.
 
 ``STAGES`` are run in order; each takes the documents that the one before
-has kept and returns a table with their columns, the last one token ids.
+has kept and returns a table with their columns. Mixing adds ``position``,
+by which the order that it decides can be restored from any table, and the
+last stage returns it with the token ids.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from finishline.llm import mixing, ngram_join, quality_classifier, secret_scan
 from finishline.llm.byte_bpe import encode_texts
@@ -31,13 +34,15 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Order the documents so that each source has its share throughout."""
-    return mixing.mix_sources(docs, mixing.tempered_weights(docs)).select(*docs.columns)
+    """Order the documents so that each source has its share throughout; ``position`` grows in this order, with gaps."""
+    mixed = mixing.mix_sources(docs, mixing.tempered_weights(docs))
+    return mixed.select(*docs.columns, F.monotonically_increasing_id().alias("position"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return encode_texts(docs)
+    """Token ids of every document, with its position in the training order."""
+    encoded = encode_texts(docs.select(F.struct("doc_id", "position").alias("doc_id"), "text"))
+    return encoded.select("doc_id.doc_id", "ids", "doc_id.position")
 
 
 STAGES = [
