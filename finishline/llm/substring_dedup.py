@@ -1,4 +1,4 @@
-"""Removing long byte strings that a corpus has more than once, by refining buckets of suffixes.
+"""Removing long byte strings that a corpus has more than once, by anchors and hashes.
 
 A suffix array of the whole corpus would need a sort of every position.
 Instead each text is cut at *anchors*: every string of the sought length
@@ -8,10 +8,9 @@ theirs at the same place. So
 1. count the anchors' grams over all texts; a string whose anchor gram is
    found once is found once itself, and most text ends here;
 2. bring the surroundings of the other anchors together by gram. Their
-   suffixes are a bucket, which is refined by sorting on the buckets of later
-   offsets. The refined buckets are the keys of the next sort, at twice the
-   offset, until they stand for strings of the sought length. Suffixes alone
-   in a bucket leave at once;
+   strings are a bucket, which is refined by sorting on a hash of ever more of
+   their bytes, until it covers the sought length. Strings alone in a bucket
+   leave at once;
 3. all strings with the same anchor start close together, so the first and
    the last repeated one of each anchor give the bytes to remove.
 
