@@ -29,6 +29,16 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.identify(df.limit(3), nothing).where("lang_pred = 'und'").count() == 3
 
 
+def test_copies_of_one_text_do_not_hide_a_language(spark):
+    rng = random.Random(3)
+    rows = [(text(rng, SYLLABLES[k], 50), k) for k, n in (("xa", 300), ("xb", 300), ("xc", 100)) for _ in range(n)]
+    df = spark.createDataFrame(rows, "text string, lang string")
+    copies = spark.range(50_000).select(F.lit(text(rng, SYLLABLES["xc"], 50)).alias("text"), F.lit("xc").alias("lang"))
+    model = language_id.fit(df.unionByName(copies), most_texts=300)
+    new = spark.createDataFrame([(i, text(rng, SYLLABLES["xc"], 50)) for i in range(50)], "doc_id bigint, text string")
+    assert language_id.identify(new, model).where("lang_pred = 'xc'").count() > 45
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(2)
     good = lambda: text(rng, SYLLABLES["xa"], rng.choice([20, 100, 500])).capitalize() + "."
