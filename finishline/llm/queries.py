@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finishline.llm import byte_bpe, host_rules, language_id, mixing, ngram_join, quality_classifier, secret_scan, substring_dedup
+from finishline.llm import (byte_bpe, host_rules, importance, language_id, mixing, ngram_join, positional_index, quality_classifier,
+                            secret_scan, source_audit, substring_dedup)
 from finishline.llm.frames import read_documents
 from finishline.sources.tables import read_table
 
@@ -85,3 +86,22 @@ def id_digests(documents: DataFrame) -> DataFrame:
 def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded by the vocabulary for many languages, and decoded again."""
     return id_digests(read_documents(spark, data_dir))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of all documents of 20 words or more, drawn towards the benchmark's words."""
+    found = importance.resample(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in benchmark items, in runs of 10 words; also items whose words are up to one place off."""
+    found = positional_index.find_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), length=10, slack=1)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+                        F.size("near_items").cast("bigint").alias("n_near_items"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and what each has more of than the language."""
+    return source_audit.audit_sources(read_documents(spark, data_dir))

@@ -29,6 +29,12 @@ IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 #: Each byte, with A-Z as a-z.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+#: All that parts words of letters: ASCII other than A-Z and a-z. Every byte of a longer character belongs to a word.
+NO_LETTER = np.arange(256) < 128
+NO_LETTER[65:91] = NO_LETTER[97:123] = False
+#: The same for words of letters and digits.
+NO_LETTER_OR_DIGIT = NO_LETTER.copy()
+NO_LETTER_OR_DIGIT[48:58] = False
 
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
@@ -89,10 +95,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Words:
-    """The words of a slice: byte ranges, and for text ``i`` the words ``bounds[i]:bounds[i + 1]``."""
+    """The words of a slice, parted by the bytes of ``gap``: byte ranges, and for text ``i`` the words ``bounds[i]:bounds[i + 1]``."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        inside = ~IS_SPACE[data]
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, gap: np.ndarray = IS_SPACE):
+        inside = ~gap[data]
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
         last[:-1] &= ~inside[1:]
