@@ -121,14 +121,16 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", most_texts: int = MOST_TEXTS) -> LanguageModel:
     """Train on at most about ``most_texts`` of the labelled texts, evenly over the languages.
 
-    Which texts are taken depends on their content alone, and equal ones are
-    count and are taken once, so that copies neither swell nor shrink the
-    sample. Rows without a language or a letter are left out.
+    Which texts are taken depends on their content alone. Equal ones count
+    once and are taken once, so that copies neither swell nor shrink the
+    sample. Every language is learned: the model has a column for each, and
+    at least about 20 texts of each are taken where there are as many. Rows
+    without a language or a letter are left out.
     """
     rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("language"))
     rows = rows.where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
     different = rows.groupBy("language").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
-    sizes = {r.language: r.texts for r in different.orderBy(F.desc("texts"), "language").limit(1000).collect()}
+    sizes = {r.language: r.texts for r in different.collect()}
     if not sizes:
         return LanguageModel([], np.zeros((ROWS, 0), np.float32), np.zeros(0), 0.0)
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, max(20, most_texts / len(sizes)) / n))])

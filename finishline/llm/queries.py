@@ -40,7 +40,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score of every document, by a model trained on the labels of those that are not held out."""
     documents = read_documents(spark, data_dir)
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
-    model = quality_classifier.fit(documents.where(~held_out()).join(labels, "doc_id"))
+    model = quality_classifier.fit(documents.where(~held_out()).select("doc_id", "text").join(labels, "doc_id"))
     return quality_classifier.score_quality(documents, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
