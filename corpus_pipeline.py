@@ -4,6 +4,11 @@
 has kept and returns a table with their columns. Mixing adds ``position``,
 by which the order that it decides can be restored from any table, and the
 last stage returns it with the token ids.
+
+A null text counts as empty: it is judged, compared and encoded like one.
+Rows that repeat a ``doc_id`` are documents of their own until near copies
+are removed. An empty table gives empty results. Other columns are passed
+on as they are up to the last stage.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from finishline.sources.tables import read_table
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, trained on all labels, takes for bad."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
-    return quality_classifier.keep_good(docs, quality_classifier.fit(docs.join(labels, "doc_id")))
+    return quality_classifier.keep_good(docs, quality_classifier.fit(docs.select("doc_id", "text").join(labels, "doc_id")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,14 +34,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace passwords, keys and other secrets in the texts."""
-    return secret_scan.redact_secrets(docs, length_column="n_chars")
+    """Replace passwords, keys and other secrets in the texts; ``n_chars``, if there, follows."""
+    return secret_scan.redact_secrets(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Order the documents so that each source has its share throughout; ``position`` grows in this order, with gaps."""
+    """Order the documents so that each source has its share throughout; ``position`` grows in this order, with gaps, and replaces a column of that name."""
     mixed = mixing.mix_sources(docs, mixing.tempered_weights(docs))
-    return mixed.select(*docs.columns, F.monotonically_increasing_id().alias("position"))
+    return mixed.select(*[c for c in docs.columns if c.lower() != "position"], F.monotonically_increasing_id().alias("position"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
