@@ -81,6 +81,25 @@ def page_anchors(pages: DataFrame, base_url: str = DEFAULT_BASE_URL,
             .mapInArrow(_anchor_batches(base_url, link_prefix), ANCHOR_SCHEMA))
 
 
+def with_anchors(pages: DataFrame, base_url: str = DEFAULT_BASE_URL,
+                 link_prefix: str = EVENT_LINK_PREFIX) -> DataFrame:
+    """Every row of ``pages``, repeated pages too, with its event anchors as the array ``anchors``."""
+    parse_cards, column = page_html.parse_cards, pages.columns.index("html")
+    fields = [f.name for f in ANCHOR_SCHEMA.fields[2:]]
+    schema = T.StructType(pages.schema.fields + [T.StructField("anchors", T.ArrayType(T.StructType(ANCHOR_SCHEMA.fields[2:])))])
+
+    def run(batches):
+        import pyarrow as pa
+
+        text = dict.fromkeys(fields, pa.string()) | {"card_pos": pa.int32(), "first_link": pa.bool_(), "kms_texts": pa.list_(pa.string())}
+        kind = pa.list_(pa.struct(list(text.items())))
+        for batch in batches:
+            found = [[{f: card[f] for f in fields} for card in parse_cards(html.as_py(), base_url, link_prefix)] for html in batch.column(column)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)], [*batch.schema.names, "anchors"])
+
+    return pages.mapInArrow(run, schema)
+
+
 def explode_cards(pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Every event anchor with its position, absolute URL and raw field texts."""
     return page_anchors(pages, base_url).select(*RAW_COLUMNS)
@@ -140,7 +159,12 @@ def card_distance_columns() -> dict:
 
 def extract_events(pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Event card records of every page: one per distinct link per page, positioned."""
-    cards = dedup_page_links(page_anchors(pages, base_url))
+    return events_of_anchors(page_anchors(pages, base_url))
+
+
+def events_of_anchors(anchors: DataFrame) -> DataFrame:
+    """Event card records of the event anchors of pages."""
+    cards = dedup_page_links(anchors)
     dates = card_date_columns()
     loc = card_location_columns()
     dist = card_distance_columns()

@@ -48,7 +48,7 @@ class CardLoad:
     rejected: DataFrame       # cards that failed, with their reason
     state: DataFrame          # state table after the load
     state_changes: DataFrame  # new states and stored states whose name was refreshed
-    city_new: DataFrame       # new city rows
+    city_new: DataFrame       # new city rows, with their state's code
     dates: DataFrame          # date rows of accepted events, with is_new
     event_new: DataFrame      # new event rows
     modality_new: DataFrame   # new modality rows (with hash_slug)
@@ -69,6 +69,16 @@ class CardLoad:
             "modality": self.modality_new,
         }
 
+    def natural_ids(self) -> dict[str, DataFrame]:
+        """The id that every new or changed row has, by table and natural key; see ``load_cards``."""
+        return {
+            "state": self.state_changes.select("abbreviation", "id"),
+            "city": self.city_new.select(F.col("name").alias("city_name"), F.col("state").alias("abbreviation"), "id"),
+            "date": self.dates.select("date", "id"),
+            "event": self.event_new.select("hash_slug", "id"),
+            "modality": self.modality_new.select("hash_slug", F.col("distance").cast("int").alias("distance"), "id"),
+        }
+
 
 def judge_cards(marked: DataFrame, owner: F.Column) -> DataFrame:
     """Label every card with its load outcome."""
@@ -90,22 +100,12 @@ def judge_cards(marked: DataFrame, owner: F.Column) -> DataFrame:
         .drop("_accepted_at"))
 
 
-def upsert_states(accepted: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(state table after the load, rows added or renamed).
-
-    A known abbreviation keeps its id and gets the accepted card's name.
-    """
-    names = accepted.groupBy("abbreviation").agg(F.min("state_name").alias("new_name"))
-    stored = state.join(names, "abbreviation", "left")
-    kept = stored.select("id", F.coalesce("new_name", "name").alias("name"), "abbreviation",
-                         F.col("new_name").isNotNull().alias("_touched"))
-    added = names.join(state.select("abbreviation"), "abbreviation", "left_anti")
-    added = assign_ids(added.select(F.col("new_name").alias("name"), "abbreviation"),
-                       ["abbreviation"], max_id(state))
-    after = kept.drop("_touched").unionByName(added.select("id", "name", "abbreviation"))
-    changes = (kept.filter("_touched").drop("_touched")
-               .unionByName(added.select("id", "name", "abbreviation")))
-    return after, changes
+def upsert_states(accepted: DataFrame, state: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """States added or renamed: a known abbreviation keeps its id and gets the accepted card's name."""
+    names = accepted.groupBy("abbreviation").agg(F.min("state_name").alias("name"))
+    renamed = state.select("id", "abbreviation").join(names, "abbreviation").select("id", "name", "abbreviation")
+    added = assign_ids(names.join(state.select("abbreviation"), "abbreviation", "left_anti"), ["abbreviation"], max_id(state), known=known)
+    return renamed.unionByName(added.select("id", "name", "abbreviation"))
 
 
 def stored_city_pairs(city: DataFrame, state: DataFrame) -> DataFrame:
@@ -115,21 +115,16 @@ def stored_city_pairs(city: DataFrame, state: DataFrame) -> DataFrame:
             .agg(F.min("id").alias("city_id")))
 
 
-def upsert_cities(accepted: DataFrame, city: DataFrame, state: DataFrame,
-                  state_after: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new city rows, city id of every accepted (city_name, abbreviation) pair)."""
-    pairs = accepted.select("city_name", "abbreviation").distinct()
-    stored = stored_city_pairs(city, state)
-    new = (pairs.join(stored, ["city_name", "abbreviation"], "left_anti")
+def upsert_cities(accepted: DataFrame, city: DataFrame, state: DataFrame, state_after: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """New cities of accepted events: ``id``, ``name``, ``state_id``, and the state's abbreviation as ``state``."""
+    new = (accepted.select("city_name", "abbreviation").distinct()
+           .join(stored_city_pairs(city, state), ["city_name", "abbreviation"], "left_anti")
            .join(state_after.select(F.col("id").alias("state_id"), "abbreviation"), "abbreviation"))
-    new = assign_ids(new, ["city_name", "abbreviation"], max_id(city))
-    new_rows = new.select("id", F.col("city_name").alias("name"), "state_id")
-    lookup = (pairs.join(stored, ["city_name", "abbreviation"], "inner")
-              .unionByName(new.select("city_name", "abbreviation", F.col("id").alias("city_id"))))
-    return new_rows, lookup
+    return assign_ids(new, ["city_name", "abbreviation"], max_id(city), known=known).select(
+        "id", F.col("city_name").alias("name"), "state_id", F.col("abbreviation").alias("state"))
 
 
-def upsert_dates(accepted: DataFrame, date: DataFrame) -> DataFrame:
+def upsert_dates(accepted: DataFrame, date: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """One row per event date of an accepted card, with id, ISO weekday, kept holiday flag, is_new."""
     days = accepted.select(F.col("event_date").alias("date")).distinct()
     stored = (date.groupBy("date")
@@ -137,7 +132,7 @@ def upsert_dates(accepted: DataFrame, date: DataFrame) -> DataFrame:
               .select("date", F.col("_s.id").alias("stored_id"), F.col("_s.is_holiday").alias("stored_holiday")))
     j = days.join(stored, "date", "left")
     new = assign_ids(j.filter(F.col("stored_id").isNull()).select("date"), ["date"], max_id(date),
-                     id_col="new_id")
+                     id_col="new_id", known=known)
     j = j.join(new, "date", "left")
     return j.select(
         F.coalesce("stored_id", "new_id").alias("id"),
@@ -151,14 +146,14 @@ def upsert_dates(accepted: DataFrame, date: DataFrame) -> DataFrame:
 
 
 def build_events(accepted: DataFrame, city_lookup: DataFrame, dates: DataFrame,
-                 start_after, loaded_at) -> DataFrame:
+                 start_after, loaded_at, known: DataFrame | None = None) -> DataFrame:
     """New event rows with resolved city and date ids (NULL name becomes '')."""
     rows = (accepted.select("hash_slug", "slug_clean", "name_clean", "city_name", "abbreviation",
                             "event_date", *CARD_KEY)
             .join(city_lookup, ["city_name", "abbreviation"], "left")
             .join(dates.select(F.col("id").alias("date_id"), F.col("date").alias("event_date")),
                   "event_date", "left"))
-    rows = assign_ids(rows, ["hash_slug"], start_after)
+    rows = assign_ids(rows, ["hash_slug"], start_after, known=known)
     return rows.select(
         "id",
         F.col("slug_clean").alias("slug"),
@@ -179,7 +174,7 @@ def last_distance_items() -> F.Column:
         valued, lambda y: (y["distance"] == x["distance"]) & (y["pos"] > x["pos"])))
 
 
-def build_modalities(accepted: DataFrame, event_new: DataFrame, start_after) -> DataFrame:
+def build_modalities(accepted: DataFrame, event_new: DataFrame, start_after, known: DataFrame | None = None) -> DataFrame:
     """One modality row per accepted event and integer distance; the last repeat wins.
 
     Repeats are resolved inside each card's own array, so no shuffle is needed.
@@ -190,31 +185,39 @@ def build_modalities(accepted: DataFrame, event_new: DataFrame, start_after) ->
                      F.col("it.distance").cast("smallint").alias("distance"),
                      F.col("it.finishers").cast("int").alias("finishers"))
              .join(ids, "hash_slug"))
-    return assign_ids(items, ["hash_slug", "distance"], start_after).select(
+    return assign_ids(items, ["hash_slug", "distance"], start_after, known=known).select(
         "id", "event_id", "distance", "finishers", "hash_slug")
 
 
-def load_cards(cards: DataFrame, wh: Warehouse, loaded_at=DEFAULT_LOADED_AT,
-               materialize=None, fold_unknown_states: bool = False) -> CardLoad:
+def load_cards(cards: DataFrame, wh: Warehouse, loaded_at=DEFAULT_LOADED_AT, materialize=None,
+               fold_unknown_states: bool = False, known_ids: dict[str, DataFrame] | None = None) -> CardLoad:
     """Load a batch of cards against the stored warehouse ``wh``.
 
-    ``materialize`` keeps the labelled cards and the new event ids so the
-    several outputs read them once instead of recomputing their lineage.
-    The default writes them to the reliable checkpoint folder, which also
-    cuts the lineage that later plans would otherwise re-analyse.
+    ``materialize`` keeps the labelled cards and the new dimension rows, so
+    that what builds on them reads them instead of computing them again. The
+    default writes them to the reliable checkpoint folder, which also cuts
+    the lineage that later plans would otherwise re-analyse.
+
+    ``known_ids`` are ids given by an earlier load of overlapping cards
+    against the same tables, as its ``natural_ids``: rows that come out of
+    this load too keep them.
     """
     materialize = materialize or checkpoint
+    known = known_ids or {}
     marked = materialize(v.mark_stored(v.prepare_cards(cards, fold_unknown_states), wh.event))
     owner = v.placeholder_owner(marked, wh.state)
     judged = materialize(judge_cards(marked, owner))
     accepted = judged.filter(F.col("outcome") == "inserted")
     rejected = judged.filter(F.col("outcome").isin("blank_slug", "bad_date", "bad_text", "bad_modality",
                                                    "state_name_conflict"))
-    state_after, state_changes = upsert_states(accepted, wh.state)
-    city_new, city_lookup = upsert_cities(accepted, wh.city, wh.state, state_after)
-    dates = upsert_dates(accepted, wh.date)
-    events = materialize(build_events(accepted, city_lookup, dates, max_id(wh.event), loaded_at))
-    modalities = build_modalities(accepted, events, max_id(wh.modality))
+    state_changes = materialize(upsert_states(accepted, wh.state, known.get("state")))
+    state_after = wh.state.join(state_changes.select("id"), "id", "left_anti").select("id", "name", "abbreviation").unionByName(state_changes)
+    city_new = materialize(upsert_cities(accepted, wh.city, wh.state, state_after, known.get("city")))
+    city_lookup = stored_city_pairs(wh.city, wh.state).unionByName(
+        city_new.select(F.col("name").alias("city_name"), F.col("state").alias("abbreviation"), F.col("id").alias("city_id")))
+    dates = materialize(upsert_dates(accepted, wh.date, known.get("date")))
+    events = materialize(build_events(accepted, city_lookup, dates, max_id(wh.event), loaded_at, known.get("event")))
+    modalities = materialize(build_modalities(accepted, events, max_id(wh.modality), known.get("modality")))
     outcomes = judged.select(*(["seq"] if "seq" in judged.columns else []), *CARD_KEY, "slug", "hash_slug",
                              "outcome", "modalities_written")
     return CardLoad(outcomes=outcomes, accepted=accepted, rejected=rejected, state=state_after,

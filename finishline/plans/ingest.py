@@ -226,7 +226,7 @@ def upsert_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = _stored(spark, data_dir)
     _, out = run_card_load(spark, read_event_cards(spark, data_dir), stored, "cities")
     wh = _written(spark, out, stored)
-    new = W.batch_rows(spark, os.path.join(out, "warehouse"), "city", [1])
+    new = W.batch_rows(spark, os.path.join(out, "warehouse"), "city", 1)
     return (new.join(wh.state.select(F.col("id").alias("state_id"), "abbreviation"), "state_id")
             .select("name", "abbreviation"))
 
@@ -234,7 +234,7 @@ def upsert_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = _stored(spark, data_dir)
     load, out = run_card_load(spark, read_event_cards(spark, data_dir), stored, "dates")
-    written = W.batch_rows(spark, os.path.join(out, "warehouse"), "date", [1])
+    written = W.batch_rows(spark, os.path.join(out, "warehouse"), "date", 1)
     known = stored.date.select("date").distinct().withColumn("_known", F.lit(True))
     return (written.join(known, "date", "left")
             .select("date", "day", "month", "year", "day_of_week", "is_holiday",
@@ -245,7 +245,7 @@ def build_events(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = _stored(spark, data_dir)
     _, out = run_card_load(spark, read_event_cards(spark, data_dir), stored, "events")
     wh = _written(spark, out, stored)
-    ev = W.batch_rows(spark, os.path.join(out, "warehouse"), "event", [1])
+    ev = W.batch_rows(spark, os.path.join(out, "warehouse"), "event", 1)
     city = wh.city.select(F.col("id").alias("city_id"), F.col("name").alias("city_name"), "state_id")
     state = wh.state.select(F.col("id").alias("state_id"), "abbreviation")
     date = wh.date.select(F.col("id").alias("date_id"), F.col("date").alias("event_date"))
@@ -256,8 +256,8 @@ def build_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_modalities(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = _stored(spark, data_dir)
     _, out = run_card_load(spark, read_event_cards(spark, data_dir), stored, "modalities")
-    mod = W.batch_rows(spark, os.path.join(out, "warehouse"), "modality", [1])
-    ev = W.batch_rows(spark, os.path.join(out, "warehouse"), "event", [1])
+    mod = W.batch_rows(spark, os.path.join(out, "warehouse"), "modality", 1)
+    ev = W.batch_rows(spark, os.path.join(out, "warehouse"), "event", 1)
     return (mod.join(ev.select(F.col("id").alias("event_id"), "hash_slug"), "event_id")
             .select("hash_slug", "distance", "finishers"))
 
@@ -265,17 +265,13 @@ def build_modalities(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = _stored(spark, data_dir)
     _, out = run_card_load(spark, read_event_cards(spark, data_dir), stored, "ids")
-    ev = W.batch_rows(spark, os.path.join(out, "warehouse"), "event", [1])
+    ev = W.batch_rows(spark, os.path.join(out, "warehouse"), "event", 1)
     return ev.select("hash_slug", "id")
 
 
 def unknown_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = _stored(spark, data_dir)
-    load = L.load_cards(read_event_cards(spark, data_dir), stored, materialize=checkpoint)
-    judged = load.outcomes.join(
-        V.prepare_cards(read_event_cards(spark, data_dir)).select(*CARD_KEY, "abbreviation", "listed_state"),
-        CARD_KEY)
-    return L.unknown_state_report(judged)
+    return L.unknown_state_report(L.load_cards(read_event_cards(spark, data_dir), stored).judged)
 
 
 def load_batches_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,11 +293,10 @@ def load_batches_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     first_city = crawl_of.groupBy("city_name", "abbreviation").agg(F.min("crawl_id").alias("batch"))
     first_date = crawl_of.groupBy(F.col("event_date").alias("date")).agg(F.min("crawl_id").alias("batch"))
     ev_batch = crawl_of.select("hash_slug", F.col("crawl_id").alias("batch"))
-    state_ids = load.state.select(F.col("id").alias("state_id"), "abbreviation")
     changes = {
         "state": load.state_changes.join(first_state, "abbreviation"),
-        "city": load.city_new.join(state_ids, "state_id")
-                .join(first_city.withColumnRenamed("city_name", "name"), ["name", "abbreviation"]),
+        "city": load.city_new.join(first_city.select(F.col("city_name").alias("name"), F.col("abbreviation").alias("state"), "batch"),
+                                   ["name", "state"]),
         "date": load.dates.join(first_date, "date"),
         "event": load.event_new.join(ev_batch, "hash_slug"),
         "modality": load.modality_new.join(ev_batch, "hash_slug"),

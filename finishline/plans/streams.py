@@ -19,26 +19,28 @@ from finishline.sources.tables import table_path
 from finishline.streaming import loaders as S
 
 
-def stream_card_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_dir(spark, "card-stream")
+def stream_card_outcomes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Cards per crawl and outcome. ``location`` is the folder of an earlier run, to go on from its checkpoint."""
+    out = location or run_dir(spark, "card-stream")
     q = S.start_card_stream(spark, table_path(data_dir, "event_cards"), W.read_stored_tables(spark, data_dir),
                             out, os.path.join(out, "checkpoint"))
     q.awaitTermination()
     return S.card_outcome_counts(S.card_stream_outcomes(spark, out))
 
 
-def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_dir(spark, "page-stream")
+def stream_ingest_pages(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The outcome of every card of the landed pages. ``location``: as above."""
+    out = location or run_dir(spark, "page-stream")
     stored = W.read_stored_tables(spark, data_dir)
-    q = S.start_page_stream(spark, table_path(data_dir, "listing_pages"), out,
-                            os.path.join(out, "checkpoint"))
+    q = S.start_page_stream(spark, table_path(data_dir, "listing_pages"), stored, out, os.path.join(out, "checkpoint"))
     q.awaitTermination()
     S.load_landed_pages(spark, out, stored)
     return S.page_stream_outcomes(spark, out)
 
 
-def stream_load_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_dir(spark, "result-stream")
+def stream_load_results(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The outcome of every athlete result. ``location``: as above."""
+    out = location or run_dir(spark, "result-stream")
     q = S.start_result_stream(spark, table_path(data_dir, "race_results"), W.read_stored_tables(spark, data_dir),
                               out, os.path.join(out, "checkpoint"))
     q.awaitTermination()

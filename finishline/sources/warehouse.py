@@ -67,38 +67,58 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 
 def create_tables(spark: SparkSession, location: str) -> None:
     """Create the seven empty tables under ``location``; running it again changes nothing."""
-    if not _committed(spark, location):
+    if last_batch(spark, location) is None:
         initialize(spark, location, empty_warehouse(spark))
 
 
-def _committed(spark: SparkSession, location: str) -> list[int]:
-    path = os.path.join(location, "_commits")
-    schema = T.StructType([T.StructField("committed_at", T.TimestampType()),
-                           T.StructField("batch_id", T.LongType())])
+def _read_parts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """A table written in parts; None if no part was written yet."""
     try:
-        rows = spark.read.schema(schema).parquet(path).select("batch_id").distinct().collect()
+        return spark.read.schema(schema).parquet(path)
     except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return []
-        raise
-    return sorted(int(r[0]) for r in rows)
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return None
 
 
-def committed_batches(spark: SparkSession, location: str) -> list[int]:
-    """Ids of the committed batches of a warehouse folder (a small metadata read)."""
-    return _committed(spark, location)
+def _commits(spark: SparkSession, location: str) -> DataFrame | None:
+    """One row, ``batch_id``, for each committed batch."""
+    schema = T.StructType([T.StructField("committed_at", T.TimestampType()), T.StructField("batch_id", T.LongType())])
+    found = _read_parts(spark, os.path.join(location, "_commits"), schema)
+    return None if found is None else found.select("batch_id")
 
 
-def batch_rows(spark: SparkSession, location: str, table: str, batch_ids: list[int]) -> DataFrame:
-    """Rows that the given batches added or changed in one table."""
-    schema = T.StructType(WAREHOUSE[table].fields + [T.StructField("batch_id", T.LongType())])
-    try:
-        df = spark.read.schema(schema).parquet(os.path.join(location, table))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        df = spark.createDataFrame([], schema)
-    return df.filter(F.col("batch_id").isin(batch_ids))
+def last_batch(spark: SparkSession, location: str) -> int | None:
+    """The largest id of a committed batch; None if there is none."""
+    commits = _commits(spark, location)
+    return None if commits is None else commits.agg(F.max("batch_id")).first()[0]
+
+
+def is_committed(spark: SparkSession, location: str, batch_id: int) -> bool:
+    commits = _commits(spark, location)
+    return commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty()
+
+
+def of_committed_batches(spark: SparkSession, location: str, table: str, schema: T.StructType, upto_batch: int | None = None,
+                         commits_in: str | None = None) -> DataFrame:
+    """Rows of a table below ``location`` that committed batches wrote, with their ``batch_id``.
+
+    Batches are told apart by joining their ids with the commits, which
+    leaves out the files of all others. ``commits_in`` names the folder
+    whose commits count, if it is another one.
+    """
+    schema = T.StructType([f for f in schema.fields if f.name != "batch_id"] + [T.StructField("batch_id", T.LongType())])
+    rows, commits = _read_parts(spark, os.path.join(location, table), schema), _commits(spark, commits_in or location)
+    if rows is None or commits is None:
+        return spark.createDataFrame([], schema)
+    if upto_batch is not None:
+        rows, commits = (df.where(F.col("batch_id") <= upto_batch) for df in (rows, commits))
+    return rows.join(commits, "batch_id", "left_semi").select(*schema.names)
+
+
+def batch_rows(spark: SparkSession, location: str, table: str, batch_id: int) -> DataFrame:
+    """Rows that one batch added or changed in one table."""
+    return of_committed_batches(spark, location, table, WAREHOUSE[table]).where(F.col("batch_id") == batch_id)
 
 
 def read_warehouse(spark: SparkSession, location: str, base: Warehouse | None = None,
@@ -108,26 +128,11 @@ def read_warehouse(spark: SparkSession, location: str, base: Warehouse | None =
     ``base`` holds stored tables kept elsewhere (for example landed files);
     batches in ``location`` are layered on top of it.
     """
-    batches = [b for b in _committed(spark, location) if upto_batch is None or b <= upto_batch]
     tables = {}
     for t in WAREHOUSE_TABLES:
-        parts = []
+        df = of_committed_batches(spark, location, t, WAREHOUSE[t], upto_batch)
         if base is not None:
-            parts.append(conform(base.table(t), t).withColumn("batch_id", F.lit(-1).cast("bigint")))
-        if batches:
-            schema = T.StructType(WAREHOUSE[t].fields + [T.StructField("batch_id", T.LongType())])
-            try:
-                parts.append(spark.read.schema(schema).parquet(os.path.join(location, t))
-                             .filter(F.col("batch_id").isin(batches)))
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc):
-                    raise
-        if not parts:
-            tables[t] = spark.createDataFrame([], WAREHOUSE[t])
-            continue
-        df = parts[0]
-        for p in parts[1:]:
-            df = df.unionByName(p)
+            df = conform(base.table(t), t).withColumn("batch_id", F.lit(-1).cast("bigint")).unionByName(df)
         if t in VERSIONED:
             w = Window.partitionBy("id").orderBy(F.col("batch_id").desc())
             df = df.withColumn("_v", F.row_number().over(w)).filter(F.col("_v") == 1)

@@ -10,14 +10,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from finishline import schemas
-from finishline.operators import cards as X
-from finishline.operators import crawl as P
 from finishline.operators import load as L
 from finishline.operators import results as R
 from finishline.schemas import CARD_KEY
 from finishline.session import checkpoint
 from finishline.sources import warehouse as W
-from finishline.sources.pages import scan_landed_pages, spread_for_parsing
+from finishline.sources.page_store import crawled_cards, has_unfinished_crawls, land_pages, landings
 
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -32,17 +30,6 @@ OUTCOME_SCHEMA = T.StructType([
 ])
 
 
-def _read_side(spark: SparkSession, path: str, schema: T.StructType, batches: list[int]) -> DataFrame:
-    full = T.StructType([f for f in schema.fields if f.name != "batch_id"] + [T.StructField("batch_id", T.LongType())])
-    try:
-        df = spark.read.schema(full).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], full)
-    return df.filter(F.col("batch_id").isin(batches))
-
-
 def _write_side(df: DataFrame, path: str, batch: int) -> None:
     (df.withColumn("batch_id", F.lit(batch).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
@@ -58,8 +45,9 @@ def stream_reader(spark: SparkSession, source: str, schema: T.StructType, max_fi
     return reader.parquet(source)
 
 
-def _done_before(spark: SparkSession, wh_dir: str, batch: int) -> list[int]:
-    return [b for b in W.committed_batches(spark, wh_dir) if b < batch]
+def _seen(spark: SparkSession, location: str, schema: T.StructType, upto_batch: int | None = None) -> DataFrame:
+    """Outcomes that batches wrote to ``location`` before they committed to its warehouse."""
+    return W.of_committed_batches(spark, location, "outcomes", schema, upto_batch, commits_in=os.path.join(location, "warehouse"))
 
 
 # -- cards ---------------------------------------------------------------------
@@ -74,8 +62,7 @@ def start_card_stream(spark: SparkSession, source: str, stored: W.Warehouse, loc
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         b = batch_id + 1
-        done = _done_before(spark, wh_dir, b)
-        seen = _read_side(spark, out_dir, OUTCOME_SCHEMA, done).select("seq")
+        seen = _seen(spark, location, OUTCOME_SCHEMA, b - 1).select("seq")
         fresh = batch.join(seen, "seq", "left_anti")
         wh = W.read_warehouse(spark, wh_dir, base=stored, upto_batch=b - 1)
         load = L.load_cards(fresh, wh, loaded_at, materialize=checkpoint)
@@ -89,9 +76,7 @@ def start_card_stream(spark: SparkSession, source: str, stored: W.Warehouse, loc
 
 def card_stream_outcomes(spark: SparkSession, location: str) -> DataFrame:
     """Outcome of every card the stream has committed."""
-    wh_dir = os.path.join(location, "warehouse")
-    return _read_side(spark, os.path.join(location, "outcomes"), OUTCOME_SCHEMA,
-                      W.committed_batches(spark, wh_dir))
+    return _seen(spark, location, OUTCOME_SCHEMA)
 
 
 def card_outcome_counts(outcomes: DataFrame) -> DataFrame:
@@ -100,49 +85,71 @@ def card_outcome_counts(outcomes: DataFrame) -> DataFrame:
 
 # -- pages ---------------------------------------------------------------------
 
-def start_page_stream(spark: SparkSession, source: str, location: str, checkpoint_dir: str,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Land listing pages as they arrive. ``load_landed_pages`` turns them into events.
+#: Natural keys of the rows that a card load adds. A key keeps its id in every later load.
+ID_KEYS = {"state": ["abbreviation"], "city": ["city_name", "abbreviation"], "date": ["date"], "event": ["hash_slug"],
+           "modality": ["hash_slug", "distance"]}
+_KEY_TYPES = {"date": T.DateType(), "distance": T.IntegerType()}
 
-    Which crawl owns a new event depends on the order of crawls, not on when
-    their pages land, and a later page can change where a crawl stops. So
-    pages are only kept here; a replayed batch replaces its own pages.
+
+def _ids_schema(table: str) -> T.StructType:
+    return T.StructType([T.StructField(k, _KEY_TYPES.get(k, T.StringType())) for k in ID_KEYS[table]] + [T.StructField("id", T.LongType())])
+
+
+def start_page_stream(spark: SparkSession, source: str, stored: W.Warehouse, location: str, checkpoint_dir: str,
+                      loaded_at=L.DEFAULT_LOADED_AT, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Land and parse listing pages as they arrive, and load every crawl whose page without events has landed.
+
+    Crawls that still lack one are loaded by ``load_landed_pages``, to be
+    called at the end of the input.
     """
-    landed, log = os.path.join(location, "landed"), os.path.join(location, "landed-log")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_side(batch, landed, batch_id + 1)
-        W.write_batch(spark, log, batch_id + 1, {})
+        land_pages(spark, os.path.join(location, "landed"), batch, batch_id + 1)
+        load_landed_pages(spark, location, stored, loaded_at, finished_only=True)
 
     return (stream_reader(spark, source, schemas.LISTING_PAGES, max_files_per_trigger).writeStream.foreachBatch(on_batch)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
-def load_landed_pages(spark: SparkSession, location: str, stored: W.Warehouse, loaded_at=L.DEFAULT_LOADED_AT) -> None:
-    """Load all crawls landed so far, in crawl order, in place of any earlier load of this stream."""
-    landed = _read_side(spark, os.path.join(location, "landed"), schemas.LISTING_PAGES,
-                        W.committed_batches(spark, os.path.join(location, "landed-log"))).drop("batch_id")
-    pages = scan_landed_pages(landed)
-    flags = checkpoint(P.page_flags(pages))
-    cards = X.extract_events(spread_for_parsing(P.crawl_full(pages, flags), landed))
-    load = L.load_cards(cards, stored, loaded_at, materialize=checkpoint)
-    n = max(W.committed_batches(spark, os.path.join(location, "loads")), default=0) + 1
+def load_landed_pages(spark: SparkSession, location: str, stored: W.Warehouse, loaded_at=L.DEFAULT_LOADED_AT,
+                      finished_only: bool = False) -> None:
+    """Load the crawls landed so far, in crawl order, in place of any earlier load of this stream.
+
+    Which crawl owns a new event depends on the order of crawls, not on when
+    their pages land, and a late page can change where a crawl stops. So each
+    load judges all cards anew, from the anchors parsed when they landed. Its
+    rows keep the ids that earlier loads gave to the same state, city, date,
+    event or distance, so what refers to them stays right.
+    """
+    landed_in, loads = os.path.join(location, "landed"), os.path.join(location, "loads")
+    upto = W.last_batch(spark, landed_in)
+    if upto is None:
+        return
+    n = 2 * upto + (not finished_only)
+    landed = landings(spark, landed_in, upto)
+    if W.is_committed(spark, loads, n) or n % 2 and W.is_committed(spark, loads, n - 1) and not has_unfinished_crawls(landed):
+        return
+    known = {t: W.of_committed_batches(spark, loads, f"ids/{t}", _ids_schema(t), n - 1).drop("batch_id") for t in ID_KEYS}
+    load = L.load_cards(crawled_cards(landed, finished_only), stored, loaded_at,
+                        known_ids=known if W.last_batch(spark, loads) is not None else None)
     outcomes = load.outcomes.withColumn("seq", F.lit(None).cast("bigint"))
     _write_side(outcomes.select(*[f.name for f in OUTCOME_SCHEMA.fields if f.name != "batch_id"]), os.path.join(location, f"load-{n}", "outcomes"), n)
     W.write_batch(spark, os.path.join(location, f"load-{n}", "warehouse"), n, load.changes())
-    W.write_batch(spark, os.path.join(location, "loads"), n, {})
+    for t, ids in load.natural_ids().items():
+        _write_side(ids.join(known[t], ID_KEYS[t], "left_anti").select(*ID_KEYS[t], "id"), os.path.join(loads, "ids", t), n)
+    W.write_batch(spark, loads, n, {})
 
 
 def page_stream_outcomes(spark: SparkSession, location: str) -> DataFrame:
     """Outcome of every card of the last load."""
-    n = max(W.committed_batches(spark, os.path.join(location, "loads")), default=0)
-    return _read_side(spark, os.path.join(location, f"load-{n}", "outcomes"), OUTCOME_SCHEMA, [n]).select(
+    n = W.last_batch(spark, os.path.join(location, "loads"))
+    return W.of_committed_batches(spark, os.path.join(location, f"load-{n}"), "outcomes", OUTCOME_SCHEMA, commits_in=os.path.join(location, "loads")).select(
         *CARD_KEY, "slug", "hash_slug", "outcome", "modalities_written")
 
 
 def page_stream_warehouse(spark: SparkSession, location: str, stored: W.Warehouse) -> W.Warehouse:
     """The stored warehouse with what the last load added."""
-    n = max(W.committed_batches(spark, os.path.join(location, "loads")), default=0)
+    n = W.last_batch(spark, os.path.join(location, "loads"))
     return W.read_warehouse(spark, os.path.join(location, f"load-{n}", "warehouse"), base=stored)
 
 
@@ -161,8 +168,7 @@ def start_result_stream(spark: SparkSession, source: str, stored: W.Warehouse, l
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         b = batch_id + 1
-        done = _done_before(spark, wh_dir, b)
-        seen = _read_side(spark, out_dir, RESULT_OUTCOME, done).select("seq")
+        seen = _seen(spark, location, RESULT_OUTCOME, b - 1).select("seq")
         fresh = batch.join(seen, "seq", "left_anti")
         wh = W.read_warehouse(spark, wh_dir, base=stored, upto_batch=b - 1)
         load = R.load_results(fresh, wh, order=["landed_at", "seq"], materialize=checkpoint)
@@ -175,6 +181,4 @@ def start_result_stream(spark: SparkSession, source: str, stored: W.Warehouse, l
 
 
 def result_stream_outcomes(spark: SparkSession, location: str) -> DataFrame:
-    wh_dir = os.path.join(location, "warehouse")
-    return _read_side(spark, os.path.join(location, "outcomes"), RESULT_OUTCOME,
-                      W.committed_batches(spark, wh_dir)).select("seq", "outcome")
+    return _seen(spark, location, RESULT_OUTCOME).select("seq", "outcome")

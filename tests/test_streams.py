@@ -69,22 +69,27 @@ def test_card_stream_restart_and_replay(spark, small, scratch):
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
 
 
-def test_page_stream_matches_full_crawl(spark, small, scratch):
+def test_page_stream_matches_full_crawl_and_keeps_ids(spark, small, scratch):
     """Pages land by time, so crawls come in parts and out of order; each part is loaded, and the first lands twice."""
     src = os.path.join(scratch, "pages")
     staged = split_by(os.path.join(small, "listing_pages.parquet"), os.path.join(scratch, "staged"), "fetched_at", 3)
     os.makedirs(src)
     stored = W.read_stored_tables(spark, small)
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    given = {}
     for name, f in enumerate([*staged, staged[0]]):
         os.link(f, os.path.join(src, f"{name}.parquet"))
-        run(S.start_page_stream(spark, src, out, ck, max_files_per_trigger=1))
+        run(S.start_page_stream(spark, src, stored, out, ck, max_files_per_trigger=1))
         if name != 1:
             S.load_landed_pages(spark, out, stored)
+        wh = S.page_stream_warehouse(spark, out, stored)
+        ids = {r.hash_slug: r.id for r in wh.event.collect()} | {(r.event_id, r.distance): r.id for r in wh.modality.collect()}
+        assert all(given.get(key, i) == i for key, i in ids.items())
+        given |= ids
     streamed = sorted(map(tuple, S.page_stream_outcomes(spark, out).collect()))
     assert streamed == sorted(map(tuple, ingest.ingest_full_crawl(spark, small).collect()))
-    inserted = {r[5] for r in streamed if r[5] == "inserted"} and sum(r[5] == "inserted" for r in streamed)
-    assert S.page_stream_warehouse(spark, out, stored).event.count() == stored.event.count() + inserted
+    inserted = sum(r[5] == "inserted" for r in streamed)
+    assert inserted and wh.event.count() == stored.event.count() + inserted
 
 
 def test_result_stream_restart(spark, small, scratch):

@@ -14,7 +14,7 @@ def test_create_tables_twice_changes_nothing(spark, scratch):
     W.create_tables(spark, loc)
     W.create_tables(spark, loc)
     wh = W.read_warehouse(spark, loc)
-    assert W.committed_batches(spark, loc) == [0]
+    assert W.last_batch(spark, loc) == 0 and W.is_committed(spark, loc, 0) and not W.is_committed(spark, loc, 1)
     for t in WAREHOUSE_TABLES:
         assert wh.table(t).count() == 0
 
