@@ -1,45 +1,35 @@
-"""Dense, deterministic surrogate ids without a single-partition sort.
+"""Deterministic surrogate ids without a single-partition sort.
 
-New rows are spread over hash buckets of their (unique) key, more of them the
-more rows there are. Each bucket's row count is prefix-summed over the bucket
-table (a row for 50,000 rows, so it can be broadcast) and rows are numbered
-within their bucket in key order. The same input always gets the same ids,
-every id is above ``start_after``, and no task ever holds more than a bucket.
+New rows are dealt out by their (unique) key and sorted by it in each
+partition. Partition ``p`` of ``n`` then gives its rows every ``n``-th id,
+from the ``p``-th on. So no partition needs to know of the others, and as
+keys are dealt out evenly, there are few gaps. The same input gets the same
+ids as long as ``spark.sql.shuffle.partitions`` is the same.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 50_000
-
 
 def max_id(table: DataFrame, column: str = "id") -> Column:
     """Largest stored id, 0 for an empty table, as a scalar subquery (no driver round trip)."""
     return table.agg(F.coalesce(F.max(column), F.lit(0)).cast("bigint")).scalar()
 
 
-def assign_ids(rows: DataFrame, key_cols: list[str], start_after, id_col: str = "id", known: DataFrame | None = None,
-               rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def assign_ids(rows: DataFrame, key_cols: list[str], start_after, id_col: str = "id", known: DataFrame | None = None) -> DataFrame:
     """Add ``id_col``: distinct ids above ``start_after`` for rows with unique ``key_cols``.
 
     ``known`` (``key_cols`` and ``id``) holds ids that keys were given
     before. They keep them; other keys get ids above all of those too.
     """
     start = start_after if isinstance(start_after, Column) else F.lit(start_after)
-    keys = rows.select(*key_cols)
-    if known is not None:
-        start = F.greatest(start, max_id(known))
-        keys = keys.join(known, key_cols, "left_anti")
-    buckets = keys.agg((F.count(F.lit(1)) / rows_per_bucket).cast("bigint") + 1).scalar()
-    tagged = keys.withColumn("_bucket", F.pmod(F.xxhash64(*key_cols), buckets))
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in key_cols])
-    ids = tagged.join(F.broadcast(offsets), "_bucket").select(
-        *key_cols, (start + F.col("_offset") + F.row_number().over(within)).cast("bigint").alias(id_col))
+    given = F.lit(None).cast("bigint")
     if known is not None:
-        ids = ids.unionByName(known.select(*key_cols, F.col("id").alias(id_col)))
-    return rows.join(ids, key_cols)
+        start, given = F.greatest(start, max_id(known)), F.col("_given")
+        rows = rows.join(known.select(*key_cols, F.col("id").alias("_given")), key_cols, "left")
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.repartition(n, *key_cols).sortWithinPartitions(*key_cols).withColumn("_at", F.monotonically_increasing_id())
+    partition, place = F.shiftright("_at", 33), F.col("_at").bitwiseAND((1 << 33) - 1)
+    return dealt.withColumn(id_col, F.coalesce(given, start + 1 + place * n + partition).cast("bigint")).drop("_at", "_given")

@@ -197,3 +197,21 @@ def category_growth(wh: Warehouse) -> DataFrame:
             .groupBy("category", "year")
             .agg(F.count(F.lit(1)).cast("bigint").alias("results"),
                  F.countDistinct("athlete").cast("bigint").alias("athletes")))
+
+
+def flat_results(wh: Warehouse) -> DataFrame:
+    """Every stored result with its event, place, date, distance and category spelled out; null where a row is missing.
+
+    Places are joined to events first, so the result table meets one table
+    for all that its event says.
+    """
+    city = wh.city.select(F.col("id").alias("city_id"), F.col("name").alias("city"), "state_id")
+    state = wh.state.select(F.col("id").alias("state_id"), "abbreviation")
+    date = wh.date.select(F.col("id").alias("date_id"), F.col("date").alias("event_date"))
+    event = (wh.event.select(F.col("id").alias("event_id"), "slug", F.col("name").alias("event_name"), "city_id", "date_id")
+             .join(city, "city_id", "left").join(state, "state_id", "left").join(date, "date_id", "left"))
+    modality = wh.modality.select(F.col("id").alias("modality_id"), "distance")
+    category = wh.category.select(F.col("id").alias("category_id"), F.col("name").alias("category"))
+    return (wh.result.join(event, "event_id", "left").join(modality, "modality_id", "left").join(category, "category_id", "left")
+            .select(F.col("id").alias("result_id"), "slug", "event_name", "event_date", "city", "abbreviation", "distance", "category",
+                    "overall_pos", "bib_number", "athlete_name", "team", "pace_us", "finish_time_us", "gap_us"))

@@ -10,12 +10,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from finishline.operators import audit as A
+from finishline.operators import intake, listings, rankings
 from finishline.operators import reports as R
 from finishline.schemas import WAREHOUSE_TABLES
 from finishline.session import run_dir
-from finishline.sources.tables import read_event_cards, read_table
+from finishline.plans.ingest import extract_events
+from finishline.sources import warehouse as W
+from finishline.sources.published import publish
+from finishline.sources.tables import read_event_cards, read_listing_pages, read_table
 from finishline.sources.warehouse import read_stored_tables
 
 
@@ -114,3 +119,42 @@ def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _raw_tables(spark, data_dir)
     return A.audit_summary(A.audit_warehouse(tables), tables)
+
+
+def season_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.season_ranking(_wh(spark, data_dir))
+
+
+def record_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.record_progression(_wh(spark, data_dir))
+
+
+def course_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.course_difficulty(_wh(spark, data_dir))
+
+
+def event_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listings.event_listing_history(extract_events(spark, data_dir), read_listing_pages(spark, data_dir))
+
+
+def stale_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listings.stale_event_report(read_event_cards(spark, data_dir), _wh(spark, data_dir))
+
+
+def publish_results(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Writes all stored results as files by year and state under ``location`` and returns what they hold."""
+    place = {"event_year": F.year("event_date"), "event_state": F.col("abbreviation")}
+    return publish(R.flat_results(_wh(spark, data_dir)), location or run_dir(spark, "published"), place)
+
+
+def create_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Creates the seven tables under ``location``, fills them from the stored snapshot and returns the refused rows.
+
+    Doing it again in the same place leaves the same tables.
+    """
+    out = location or run_dir(spark, "created")
+    W.create_tables(spark, out)
+    taken, refused = intake.take_in(_raw_tables(spark, data_dir))
+    refused.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("table_name").parquet(os.path.join(out, "refused"))
+    W.write_batch(spark, out, 1, taken)
+    return spark.read.schema(refused.schema).parquet(os.path.join(out, "refused")).select(*refused.columns)

@@ -8,9 +8,10 @@ Layout of a warehouse folder (one writer at a time)::
 A batch writes only the rows it added or changed, into its own partition,
 with dynamic partition overwrite: re-running a batch after a failure
 replaces its own partition and nothing else, so a retried job never
-duplicates rows. The commit row is written last; readers see committed
-batches only, and take the latest version of each row id (ids never change
-once given, so append-only tables simply union their partitions).
+duplicates rows. The commit row is written last, and the ids of batches grow,
+so readers see committed batches by taking those up to the last committed
+one. They take the latest version of each row id (ids never change once
+given, so append-only tables simply union their partitions).
 """
 
 from __future__ import annotations
@@ -103,17 +104,17 @@ def of_committed_batches(spark: SparkSession, location: str, table: str, schema:
                          commits_in: str | None = None) -> DataFrame:
     """Rows of a table below ``location`` that committed batches wrote, with their ``batch_id``.
 
-    Batches are told apart by joining their ids with the commits, which
-    leaves out the files of all others. ``commits_in`` names the folder
-    whose commits count, if it is another one.
+    ``commits_in`` names the folder whose commits count, if it is another one.
     """
+    last = last_batch(spark, commits_in or location)
+    return _upto(spark, os.path.join(location, table), schema, last if upto_batch is None or last is None else min(last, upto_batch))
+
+
+def _upto(spark: SparkSession, path: str, schema: T.StructType, last: int | None) -> DataFrame:
+    """Rows of batches up to ``last``; the files of others are not read."""
     schema = T.StructType([f for f in schema.fields if f.name != "batch_id"] + [T.StructField("batch_id", T.LongType())])
-    rows, commits = _read_parts(spark, os.path.join(location, table), schema), _commits(spark, commits_in or location)
-    if rows is None or commits is None:
-        return spark.createDataFrame([], schema)
-    if upto_batch is not None:
-        rows, commits = (df.where(F.col("batch_id") <= upto_batch) for df in (rows, commits))
-    return rows.join(commits, "batch_id", "left_semi").select(*schema.names)
+    rows = None if last is None else _read_parts(spark, path, schema)
+    return spark.createDataFrame([], schema) if rows is None else rows.where(F.col("batch_id") <= last)
 
 
 def batch_rows(spark: SparkSession, location: str, table: str, batch_id: int) -> DataFrame:
@@ -128,9 +129,11 @@ def read_warehouse(spark: SparkSession, location: str, base: Warehouse | None =
     ``base`` holds stored tables kept elsewhere (for example landed files);
     batches in ``location`` are layered on top of it.
     """
-    tables = {}
+    last, tables = last_batch(spark, location), {}
+    if last is None and base is not None:
+        return Warehouse(**{t: conform(df, t) for t, df in base.items()})
     for t in WAREHOUSE_TABLES:
-        df = of_committed_batches(spark, location, t, WAREHOUSE[t], upto_batch)
+        df = _upto(spark, os.path.join(location, t), WAREHOUSE[t], last if upto_batch is None or last is None else min(last, upto_batch))
         if base is not None:
             df = conform(base.table(t), t).withColumn("batch_id", F.lit(-1).cast("bigint")).unionByName(df)
         if t in VERSIONED:
