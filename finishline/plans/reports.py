@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finishline.operators import audit as A
-from finishline.operators import intake, listings, rankings
+from finishline.operators import conflicts, intake, listings, rankings
 from finishline.operators import reports as R
 from finishline.schemas import WAREHOUSE_TABLES
 from finishline.session import run_dir
@@ -133,6 +133,10 @@ def course_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.course_difficulty(_wh(spark, data_dir))
 
 
+def result_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conflicts.result_order_conflicts(_wh(spark, data_dir).result)
+
+
 def event_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.event_listing_history(extract_events(spark, data_dir), read_listing_pages(spark, data_dir))
 
