@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finishline.operators import audit as A
-from finishline.operators import conflicts, intake, listings, rankings
+from finishline.operators import completion, conflicts, intake, listings, rankings
 from finishline.operators import reports as R
 from finishline.schemas import WAREHOUSE_TABLES
 from finishline.session import run_dir
@@ -145,6 +145,15 @@ def stale_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.stale_event_report(read_event_cards(spark, data_dir), _wh(spark, data_dir))
 
 
+def complete_stored_events(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Writes the five tables of events with their gaps filled under ``location`` and returns the events that changed."""
+    out = location or run_dir(spark, "completed")
+    done = completion.complete_stored_events(read_event_cards(spark, data_dir), _wh(spark, data_dir))
+    W.write_batch(spark, out, 0, {t: done.warehouse.table(t) for t in ("state", "city", "date", "event", "modality")})
+    return R.event_catalog(W.read_warehouse(spark, out)).join(done.filled, "event_id").select(
+        "event_id", "filled", "name", "city", "abbreviation", "event_date", "finishers")
+
+
 def publish_results(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Writes all stored results as files by year and state under ``location`` and returns what they hold."""
     place = {"event_year": F.year("event_date"), "event_state": F.col("abbreviation")}
