@@ -17,6 +17,7 @@ from finishline.session import run_dir
 from finishline.sources import warehouse as W
 from finishline.sources.tables import table_path
 from finishline.streaming import loaders as S
+from finishline.streaming import pages_and_results as PR
 
 
 def stream_card_outcomes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -45,3 +46,13 @@ def stream_load_results(spark: SparkSession, data_dir: str, location: str | None
                               out, os.path.join(out, "checkpoint"))
     q.awaitTermination()
     return S.result_stream_outcomes(spark, out)
+
+
+def stream_pages_and_results(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The outcome and event of every athlete result, loaded side by side with the pages that add events. ``location``: as above."""
+    out = location or run_dir(spark, "pages-and-results-stream")
+    stored = W.read_stored_tables(spark, data_dir)
+    q = PR.start_stream(spark, table_path(data_dir, "listing_pages"), table_path(data_dir, "race_results"), stored, out, os.path.join(out, "checkpoint"))
+    q.awaitTermination()
+    PR.finish(spark, out, stored)
+    return PR.outcomes(spark, out, stored)

@@ -61,7 +61,7 @@ def current_pages(landed: DataFrame) -> DataFrame:
     order = ["fetched_at", "status", *([F.col("html").asc_nulls_last()] if tied else []), "url", "batch_id", "landing"]
     first = Window.partitionBy(*PAGE_KEY).orderBy(*order)
     return (landed.withColumn("_n", F.row_number().over(first)).where("_n = 1")
-            .select(*PAGE_KEY, "is_error", "has_events", "batch_id", "landing"))
+            .select(*PAGE_KEY, "fetched_at", "is_error", "has_events", "batch_id", "landing"))
 
 
 def finished_crawls(pages: DataFrame) -> DataFrame:
