@@ -2,8 +2,11 @@
 
 This is the one step that runs Python: Spark hands whole pages to it in
 Arrow batches (``mapInArrow``) and every later step is a native column
-expression over its output. It uses the standard library's lenient
-``html.parser`` tokenizer with a stack of open elements:
+expression over its output. Pages of plain markup (quoted attributes, closed
+comments, no stray ``<``) are cut into tags by one regular expression. All
+others go through the standard library's lenient ``html.parser``, which finds
+the same tags in plain markup but takes several times as long. Both feed a
+stack of open elements:
 
 * void elements (``br``, ``img``, ...) never open, ``<x/>`` closes at once;
 * an end tag closes up to the nearest open element of that name, and a stray
@@ -32,6 +35,8 @@ element gives ``''``.
 
 from __future__ import annotations
 
+import re
+from html import unescape
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -41,6 +46,20 @@ VOID_ELEMENTS = frozenset({
     "command", "frame", "image", "isindex", "nextid", "spacer",
 })
 HIDDEN_TEXT = frozenset({"script", "style", "template"})
+#: Elements in whose text some versions of the standard parser find no tags, or no entities.
+TEXT_ONLY = frozenset({"script", "style", "title", "textarea", "iframe", "noembed", "noframes", "noscript", "xmp", "plaintext"})
+
+_SPACE = r"[\t\n\r\f\x20]"
+_NAME = "[a-zA-Z][a-zA-Z0-9]*+"
+_ATTRIBUTE = _SPACE + r"""++[a-zA-Z][-a-zA-Z0-9]*+(?:="[^"&]*+(?:&amp;[^"&]*+)*+"|='[^'&]*+(?:&amp;[^'&]*+)*+')?"""
+#: Text, and the end tag, start tag, comment or document type after it.
+PLAIN_MARKUP = re.compile(rf"""([^<]*+)<(?:
+    /({_NAME}){_SPACE}*+>
+  | ({_NAME})((?:{_ATTRIBUTE})*+){_SPACE}*+(/?)>
+  | !--(?!-?>)(?:[^-]++|-(?!-))*+-->
+  | !(?:doctype|DOCTYPE)\x20[a-zA-Z]++>
+)""", re.VERBOSE)
+PLAIN_ATTRIBUTE = re.compile(r"""([a-zA-Z][-a-zA-Z0-9]*+)(?:="([^"]*+)"|='([^']*+)')?""")
 
 SINGLE_FIELDS = ("name", "year", "day", "month", "info")
 SPACE_JOINED = {"name": " ", "year": "", "day": "", "month": "", "info": " ", "kms": " "}
@@ -122,17 +141,17 @@ class _CardParser(HTMLParser):
         attr = {}
         for k, v in attrs:
             attr[k] = v if v is not None else ""
-        classes = frozenset(attr.get("class", "").split())
+        self.start(tag, frozenset(attr.get("class", "").split()), attr.get("href"))
+
+    def start(self, tag: str, classes: frozenset, href: str | None) -> None:
         el = _Element(tag, classes, None)
         if not self.hidden:
             for card in self.open_cards:
                 self._match(card, el)
-        if tag == "a":
-            href = attr.get("href")
-            if href is not None and href.startswith(self.link_prefix):
-                card = _Card(href)
-                self.cards.append(card)
-                el.card = card
+        if tag == "a" and href is not None and href.startswith(self.link_prefix):
+            card = _Card(href)
+            self.cards.append(card)
+            el.card = card
         if tag in VOID_ELEMENTS:
             self._open(el)
             self._close_top()
@@ -141,6 +160,9 @@ class _CardParser(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs) -> None:
         self.handle_starttag(tag, attrs)
+        self.close_at_once(tag)
+
+    def close_at_once(self, tag: str) -> None:
         if tag not in VOID_ELEMENTS and self.stack and self.stack[-1].tag == tag:
             self._close_top()
 
@@ -210,6 +232,57 @@ class _CardParser(HTMLParser):
         return self.cards
 
 
+def _attributes(text: str) -> tuple[frozenset, str | None]:
+    """The classes and the ``href`` in the attributes of a plain start tag."""
+    attr = {name.lower(): unescape(double or single) for name, double, single in PLAIN_ATTRIBUTE.findall(text)}
+    return frozenset(attr.get("class", "").split()), attr.get("href")
+
+
+def _cards_of_plain(html: str, link_prefix: str) -> list[_Card] | None:
+    """The cards of a page of plain markup; ``None`` if some of it is not plain."""
+    parser, known, at, text_only = _CardParser(link_prefix), {"": (frozenset(), None)}, 0, None
+    for m in PLAIN_MARKUP.finditer(html):
+        if m.start() != at:
+            return None
+        at = m.end()
+        text, end, tag, attributes, closed = m.groups()
+        if text and parser.active and not parser.hidden:
+            parser.pending.append(unescape(text))
+        if text_only and (end is None or end.lower() != text_only):
+            return None
+        text_only = None
+        if end is not None:
+            parser.handle_endtag(end.lower())
+        elif tag is None:
+            parser._flush()
+        else:
+            tag = tag.lower()
+            if tag in TEXT_ONLY:
+                if closed:
+                    return None
+                text_only = tag
+            found = known.get(attributes)
+            if found is None:
+                found = known[attributes] = _attributes(attributes)
+            parser._flush()
+            parser.start(tag, *found)
+            if closed:
+                parser.close_at_once(tag)
+    rest = html[at:]
+    if text_only or "<" in rest:
+        return None
+    if rest:
+        parser.handle_data(unescape(rest))
+    parser._flush()
+    return parser.cards
+
+
+def _cards_of_any(html: str, link_prefix: str) -> list[_Card]:
+    parser = _CardParser(link_prefix)
+    parser.feed(html)
+    return parser.finish()
+
+
 def parse_cards(html: str | None, base_url: str, link_prefix: str = "/evento/") -> list[dict]:
     """Every event anchor of one page, in document order.
 
@@ -219,9 +292,9 @@ def parse_cards(html: str | None, base_url: str, link_prefix: str = "/evento/")
     """
     if html is None:
         return []
-    parser = _CardParser(link_prefix)
-    parser.feed(html)
-    cards = parser.finish()
+    cards = _cards_of_plain(html, link_prefix)
+    if cards is None:
+        cards = _cards_of_any(html, link_prefix)
     out = []
     seen: set[str] = set()
     for pos, card in enumerate(cards, start=1):
