@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finishline.sources.warehouse import conform
+from finishline.session import checkpoint
+from finishline.sources.warehouse import VERSIONED, conform
 
 PARENTS_FIRST = ["state", "city", "date", "event", "modality", "category", "result"]
 
@@ -28,6 +29,11 @@ def read_event_keys(spark: SparkSession, url: str, properties: dict, table: str
                             properties=properties))
 
 
+def added_rows(changes: dict[str, DataFrame], stored_ids: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The changes of a batch without the rows that refresh a stored one: those whose ``id`` is in ``stored_ids`` of their table."""
+    return {t: df.join(stored_ids[t].select("id"), "id", "left_anti") if t in stored_ids else df for t, df in changes.items()}
+
+
 def append_changes(changes: dict[str, DataFrame], url: str, properties: dict,
                    batch_size: int = 10_000, max_connections: int = 16) -> None:
     """Append the new rows of a loaded batch, parents first.
@@ -50,8 +56,12 @@ def sync_warehouse_jdbc(spark: SparkSession, load_batch, url: str, properties: d
 
     ``load_batch`` is called with the stored event keys and must return the
     changes of the batch (a dict of DataFrames, as ``CardLoad.changes()``).
+    Refreshed states and dates are not sent, as the tables have them. The
+    stored ids that tell them apart are kept before the first row is sent.
+    Returns what was sent.
     """
     keys = read_event_keys(spark, url, properties)
-    changes = load_batch(keys)
+    stored = {t: checkpoint(spark.read.jdbc(url, f"(SELECT id FROM {t}) s", properties=properties)) for t in VERSIONED}
+    changes = added_rows(load_batch(keys), stored)
     append_changes(changes, url, properties)
     return changes
