@@ -1,7 +1,9 @@
 """Order MinHash: fingerprints that tell how similar two texts are in wording and in order.
 
 A text's elements are its pairs of neighbouring words, each with its number
-among equal pairs, so that repetitions count. A hash spreads the elements
+among equal pairs, so that repetitions count. Each character of a word of
+more than ``WORD`` characters counts as a word, so texts that are written
+without spaces have elements too. A hash spreads the elements
 over ``BINS`` bins. Of each bin the two elements with the least hashes are
 taken, put back in the order in which the text has them, and hashed as a
 tuple. Two fingerprints agree on a bin if both elements survive in the same
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 from finishline.llm.frames import fresh_names
 
 BINS = 64
+#: Characters of the longest word that is taken as a whole.
+WORD = 24
 #: Low bits of a number that hold the place in the text; the others hold a hash.
 PLACE = 24
 _BIN = 64 - (BINS - 1).bit_length()
@@ -41,6 +45,9 @@ def add_fingerprint(texts: DataFrame, text_column: str = "text", out: str = "fin
     kept = [F.col(f"`{c}`") for c in texts.columns]
     col = F.col
     df = texts.select(*kept, F.split(F.trim(F.regexp_replace(F.coalesce(text_column, F.lit("")), r"[\x09-\x0D]", " ")), " +").alias(words))
+    long = lambda w: F.char_length(w) > WORD
+    single = F.flatten(F.transform(col(words), lambda w: F.when(long(w), F.split(w, "")).otherwise(F.array(w))))
+    df = df.select(*kept, F.when(F.exists(words, long), single).otherwise(col(words)).alias(words))
     df = df.select(*kept, F.sort_array(F.transform(F.when(F.get(words, F.lit(0)) != "", col(words)).otherwise(F.expr("cast(array() as array<string>)")),
                    lambda w, i: _packed(F.xxhash64(w, F.get(col(words), i + 1)), i))).alias(pairs))
     df = df.select(*kept, pairs, _run_starts(col(pairs), PLACE).alias(runs))

@@ -36,3 +36,12 @@ def test_odd_texts(spark):
     assert [r.like for r in rows] == [1, 1, 1, 0, 0, 1] and rows[0].fa == [] and rows[0].text == ""
     assert len(rows[2].text) == 8 * len(rows[2].fa) and rows[0].words == 1
     assert add_fingerprint(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_texts_without_spaces(spark):
+    """Made-up texts of random characters, some outside the basic plane; the first third of the other text replaces the last third."""
+    rng = random.Random(4)
+    make = lambda n: "".join(chr(rng.choice([rng.randrange(0x4E00, 0x5200), rng.randrange(0x20000, 0x20100)])) for _ in range(n))
+    rows = [(make(n), make(n)) for n in (60, 300, 3000)]
+    edited = compare(spark, [(a, a[:-len(a) // 3] + b[:len(a) // 3]) for a, b in rows])
+    assert all(0.2 < r.like < 0.9 for r in edited) and all(r.like < 0.1 for r in compare(spark, rows))
