@@ -4,7 +4,7 @@ import re
 import pytest
 
 from finishline.llm.components import connected_components
-from finishline.llm.ngram_join import Bands, keep_one, ngram_join
+from finishline.llm.ngram_join import Bands, _emit_pieces, _meetings, keep_one, ngram_join
 
 SCHEMA = "doc_id bigint, text string, n_shingles string"
 
@@ -61,6 +61,15 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert sorted(tuple(r)[:4] for r in found.collect()) == brute_force(rows, 3, 90)
 
 
+def test_texts_that_only_quote_the_same_passage_are_not_compared(spark):
+    rng = random.Random(3)
+    quoted = " ".join(f"q{i}" for i in range(60))
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(5000)], k=300)) + f" {quoted}" for _ in range(80)]  # made-up texts
+    texts.append(texts[0].replace(" q30 ", " other "))
+    found = spark.createDataFrame([(t,) for t in texts], "text string").mapInArrow(_emit_pieces(5, 80), "piece bigint, node bigint")
+    assert _meetings(found).distinct().count() == 1
+
+
 def test_empty_table_and_odd_ids(spark):
     assert ngram_join(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(None, "a b c", ""), (7, "a b c", ""), (7, "a b c", ""), (7, "x y z", ""), (None, "only null", "")]
