@@ -3,7 +3,9 @@
 import random
 import re
 
-from finishline.llm.positional_index import find_contamination
+from pyspark.sql import functions as F
+
+from finishline.llm.positional_index import FILE_BLOCKS, build_index, find_contamination
 
 
 def words(text):
@@ -57,3 +59,10 @@ def test_empty_tables_and_clashing_columns(spark):
     items = spark.createDataFrame([], "item_id string, text string")
     assert [(r.n_words, r.n_hit, r["items"]) for r in find_contamination(documents, items).collect()] == [(3, 0, [])]
     assert find_contamination(documents.limit(0), documents.select("text", "doc_id"), item_column="doc_id").collect() == []
+
+
+def test_no_file_of_the_index_has_many_blocks(spark):
+    text = F.concat(F.col("id").cast("string"), F.repeat(F.lit(" word"), 300_000))  # so long that each is a block
+    index = build_index(spark.range(0, 20, 1, 1).select(F.col("id").alias("doc_id"), text.alias("text")))
+    counts = [r["count"] for r in index.groupBy(F.input_file_name()).count().collect()]
+    assert sum(counts) == 20 and max(counts) <= FILE_BLOCKS
