@@ -4,8 +4,11 @@
 
 import random
 
+import pyarrow as pa
+
 from finishline.functions import html
 from finishline.functions.html import parse_cards
+from finishline.operators.cards import _anchor_batches
 
 BASE = "https://races.example"
 
@@ -106,3 +109,11 @@ def test_plain_markup_is_read_like_any_other(monkeypatch):
     monkeypatch.setattr(html, "_cards_of_plain", lambda *_: None)
     for page, cards in zip(pages, found):
         assert cards == parse_cards(page, BASE), page
+
+
+def test_anchors_are_handed_on_before_all_pages_are_parsed():
+    page = '<a href="/evento/made-up"><h2 class="h5">Made up</h2></a>'
+    n = 10 * html.PARSED_AT_ONCE + 1
+    batch = pa.record_batch({"crawl_id": [1] * n, "page_num": list(range(n)), "html": [page] * n})
+    sizes = [found.num_rows for found in _anchor_batches(BASE, "/evento/")(iter([batch]))]
+    assert sum(sizes) == n and max(sizes) == html.PARSED_AT_ONCE
