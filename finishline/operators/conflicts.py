@@ -22,6 +22,8 @@ from finishline.session import checkpoint
 SMALL_RACE = 5_000
 #: Ranges that a larger race is cut into.
 RANGES = 200
+#: Results, on average, that are looked at in one go. Most races have a few, and a call for each would take longer than the work.
+AT_ONCE = 10_000
 
 
 def _contradictions(place: np.ndarray, time: np.ndarray) -> np.ndarray:
@@ -44,9 +46,14 @@ def _range_of(value: str, cuts: str) -> Column:
     return F.size(F.filter(cuts, lambda cut: cut < F.col(value)))
 
 
-def _within(group: pd.DataFrame) -> pd.DataFrame:
-    counts = _contradictions(group.place.to_numpy(), group.time.to_numpy()) * group.sign.iloc[0]
-    return pd.DataFrame({"id": group.id, "conflicts": counts})
+def _within(rows: pd.DataFrame) -> pd.DataFrame:
+    """Contradictions within each range, for several ranges at once.
+
+    Ranges are put one after the other, in place and in time alike, so results of different ranges never contradict.
+    """
+    before = rows.groupby(["modality_id", "range"], sort=False).ngroup().to_numpy() * len(rows)
+    place, time = (before + np.unique(rows[c].to_numpy(), return_inverse=True)[1] for c in ("place", "time"))
+    return pd.DataFrame({"id": rows.id, "conflicts": _contradictions(place, time) * rows.sign.iloc[0]})
 
 
 def _between(cells: pd.DataFrame) -> pd.DataFrame:
@@ -77,14 +84,15 @@ def result_order_conflicts(result: DataFrame) -> DataFrame:
     cells = placed.where("cut").groupBy("modality_id", "places", "times").agg(F.count("*").alias("n"))
     between = cells.groupBy("modality_id").applyInPandas(_between, "modality_id long, places int, times int, others long")
 
-    groups = []
+    groups, calls = [], 1 + placed.count() // AT_ONCE
     for sign, by in ((1, ["places"]), (1, ["times"]), (-1, ["places", "times"])):  # what shares both ranges was counted twice
         key = ["modality_id", *by]
         near = placed if by == ["places"] else placed.where("cut")  # a race that is one range is looked at once
         mixed = near.groupBy(*key).agg(F.min("place").alias("p"), F.max("place").alias("q"), F.min("time").alias("t"), F.max("time").alias("u"))
         several = mixed.where("p < q and t < u").select(*key)
-        groups.append(near.join(several, key, "left_semi").withColumn("sign", F.lit(sign))
-                      .groupBy(*key).applyInPandas(_within, "id long, conflicts long"))
+        groups.append(near.join(several, key, "left_semi")
+                      .select("id", "modality_id", "place", "time", F.struct(*by).cast("string").alias("range"), F.lit(sign).alias("sign"))
+                      .groupBy(F.pmod(F.xxhash64("modality_id", "range"), F.lit(calls))).applyInPandas(_within, "id long, conflicts long"))
     near = groups[0].unionByName(groups[1]).unionByName(groups[2])
     far = placed.join(between.where("others > 0"), ["modality_id", "places", "times"]).select("id", F.col("others").alias("conflicts"))
     counts = near.unionByName(far).groupBy("id").agg(F.sum("conflicts").alias("conflicts")).where("conflicts > 0")

@@ -2,6 +2,7 @@
 
 import random
 
+import pandas as pd
 import pytest
 
 from finishline.operators import conflicts
@@ -21,3 +22,9 @@ def test_equals_all_pairs(spark, monkeypatch, small, ranges):
     expected = {r[0]: n for r in able if (n := sum(o[2] == r[2] and (o[4] - r[4]) * (o[9] - r[9]) < 0 for o in able))}
     found = conflicts.result_order_conflicts(warehouse(spark, result=rows).result).collect()
     assert len(found) == len(expected) and {r.result_id: r.conflicts for r in found} == expected
+
+
+def test_races_in_one_call_do_not_contradict_each_other():
+    """Two races of two results each; only those of the second contradict."""
+    rows = pd.DataFrame({"id": [1, 2, 3, 4], "modality_id": [1, 1, 2, 2], "range": "{0}", "place": [1, 2, 1, 2], "time": [50, 60, 9, 8], "sign": 1})
+    assert conflicts._within(rows).conflicts.tolist() == [0, 0, 1, 1]
