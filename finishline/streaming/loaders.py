@@ -168,8 +168,8 @@ def start_result_stream(spark: SparkSession, source: str, stored: W.Warehouse, l
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         b = batch_id + 1
-        seen = _seen(spark, location, RESULT_OUTCOME, b - 1).select("seq")
-        fresh = batch.join(seen, "seq", "left_anti")
+        # Nothing was seen before the first batch, so its rows need not be shuffled to find out.
+        fresh = batch if b == 1 else batch.join(_seen(spark, location, RESULT_OUTCOME, b - 1).select("seq"), "seq", "left_anti")
         wh = W.read_warehouse(spark, wh_dir, base=stored, upto_batch=b - 1)
         load = R.load_results(fresh, wh, order=["landed_at", "seq"], materialize=checkpoint)
         _write_side(load.outcomes, out_dir, b)
