@@ -17,10 +17,10 @@ from finishline.operators import crawl as P
 from finishline.operators import load as L
 from finishline.operators import results as R
 from finishline.plans.ingest import kept_pages
-from finishline.schemas import CARD_KEY
+from finishline.schemas import CARD_KEY, PAGE_KEY
 from finishline.session import checkpoint, run_dir
 from finishline.sources import warehouse as W
-from finishline.sources.page_store import crawled_cards, land_pages, landings
+from finishline.sources.page_store import cards_of_pages, crawled_pages, land_pages, landings
 from finishline.sources.tables import read_listing_pages, read_race_results
 
 
@@ -69,6 +69,19 @@ def event_changes(event: DataFrame, added: L.CardLoad, load: R.ResultLoad) -> Da
 
 # -- month after month --------------------------------------------------------
 
+def _cards_to_judge(spark: SparkSession, location: str, n: int, finished_only: bool) -> DataFrame:
+    """The cards of pages that run ``n`` is the first to take, and those of earlier ones that may fare better now."""
+    wh_dir, landed = os.path.join(location, "warehouse"), landings(spark, os.path.join(location, "landed"), n)
+    kept = checkpoint(crawled_pages(landed, finished_only))
+    taken = W.of_committed_batches(spark, location, "taken", kept.select(*PAGE_KEY).schema, n - 1, commits_in=wh_dir)
+    fresh = checkpoint(kept.join(taken, PAGE_KEY, "left_anti"))
+    _keep(fresh.select(*PAGE_KEY), os.path.join(location, "taken"), n)
+    cards = cards_of_pages(landed, fresh)
+    failed = W.of_committed_batches(spark, location, "rejected", cards.withColumn("outcome", F.lit("")).schema, n - 1, commits_in=wh_dir)
+    again = failed.where((F.col("batch_id") == n - 1) & (F.col("outcome") == "state_name_conflict")).join(kept, PAGE_KEY, "left_semi")
+    return cards.unionByName(again.select(*cards.columns))
+
+
 def run_next_month(spark: SparkSession, data_dir: str, location: str, loaded_at=L.DEFAULT_LOADED_AT) -> bool:
     """Load the first calendar month of landed pages that ``location`` doesn't hold yet; False if it holds all.
 
@@ -77,6 +90,10 @@ def run_next_month(spark: SparkSession, data_dir: str, location: str, loaded_at=
     that the runs before left; the last month's run takes the others too. A
     run counts once its tables are committed. One that was interrupted is
     done again in its place.
+
+    A card is judged once: it is stored by then, or repeats a stored event, or
+    has a fault that stays. Only cards that lost the placeholder state name
+    are judged again, as another code may own that name by the next run.
     """
     pages = read_listing_pages(spark, data_dir).withColumn("month", F.trunc("fetched_at", "month"))
     months = [r.month for r in pages.select("month").distinct().orderBy("month").toLocalIterator()]
@@ -87,7 +104,7 @@ def run_next_month(spark: SparkSession, data_dir: str, location: str, loaded_at=
     month = months[n - 1]
     land_pages(spark, landed, pages.where((F.col("fetched_at") >= F.lit(month)) & (F.col("month") == F.lit(month))).drop("month"), n)
     wh = W.read_warehouse(spark, wh_dir, base=W.read_stored_tables(spark, data_dir))
-    load = L.load_cards(crawled_cards(landings(spark, landed, n), finished_only=n < len(months)), wh, loaded_at)
+    load = L.load_cards(_cards_to_judge(spark, location, n, finished_only=n < len(months)), wh, loaded_at)
     _keep(load.rejected, os.path.join(location, "rejected"), n)
     _keep(load.accepted.select("hash_slug", F.lit(month).alias("run_month"), *CARD_KEY), os.path.join(location, "inserted"), n)
     W.write_batch(spark, wh_dir, n, load.changes())

@@ -74,11 +74,20 @@ def has_unfinished_crawls(landed: DataFrame) -> bool:
     return not pages.join(finished_crawls(pages), "crawl_id", "left_anti").isEmpty()
 
 
-def crawled_cards(landed: DataFrame, finished_only: bool = False) -> DataFrame:
-    """Event cards of the pages that the full crawl keeps, from the anchors stored with them."""
+def crawled_pages(landed: DataFrame, finished_only: bool = False) -> DataFrame:
+    """The pages that the full crawl keeps, each with the ``batch_id`` and ``landing`` that hold it."""
     pages = checkpoint(current_pages(landed))
     if finished_only:
         pages = pages.join(finished_crawls(pages), "crawl_id", "left_semi")
-    kept = P.crawl_full(pages, pages).select("batch_id", "landing")
-    anchors = landed.join(kept, ["batch_id", "landing"], "left_semi").select(*PAGE_KEY, F.inline("anchors"))
+    return P.crawl_full(pages, pages).select(*PAGE_KEY, "batch_id", "landing")
+
+
+def cards_of_pages(landed: DataFrame, pages: DataFrame) -> DataFrame:
+    """Event cards of some of the landed pages, from the anchors stored with them."""
+    anchors = landed.join(pages.select("batch_id", "landing"), ["batch_id", "landing"], "left_semi").select(*PAGE_KEY, F.inline("anchors"))
     return X.events_of_anchors(anchors)
+
+
+def crawled_cards(landed: DataFrame, finished_only: bool = False) -> DataFrame:
+    """Event cards of the pages that the full crawl keeps."""
+    return cards_of_pages(landed, crawled_pages(landed, finished_only))

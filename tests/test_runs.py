@@ -49,6 +49,17 @@ def test_monthly_runs_go_on_where_the_last_one_stopped(spark, scratch, landing):
         assert set(events()) == {"a", "b", "c", "late"} and events()["a"] == first["a"]
 
 
+def test_cards_are_judged_in_one_run_only_unless_they_may_fare_better(spark, scratch, landing):
+    """A stored state has the placeholder name until January's run gives it its own, so February's may give that name to XX."""
+    pages = [page(1, 0, html=card_html("a") + card_html("b", info="Vila - XX") + card_html("never", d="45"), fetched_at=day(1, 1)), page(1, 1, fetched_at=day(1, 2)),
+             page(2, 0, html=card_html("c"), fetched_at=day(2, 1)), page(2, 1, fetched_at=day(2, 2)), page(3, 0, fetched_at=day(3, 1))]
+    data, out = landing(pages), os.path.join(scratch, "out")
+    warehouse(spark, state=[(7, "Não informado", "SP")]).state.write.mode("overwrite").parquet(os.path.join(data, "wh_state.parquet"))
+    assert sorted((r.run_month.month, r.crawl_id, r.card_pos) for r in runs.ingest_monthly_runs(spark, data, out).collect()) == [(1, 1, 1), (2, 1, 2), (2, 2, 1)]
+    rejected = spark.read.parquet(os.path.join(out, "rejected")).select("batch_id", "slug", "outcome").collect()
+    assert sorted(map(tuple, rejected)) == [(1, "b", "state_name_conflict"), (1, "never", "bad_date")]
+
+
 def test_results_of_events_only_just_added(spark, scratch, landing):
     result = lambda seq, slug, bib, distance=5: (seq, slug, distance, "GERAL", 1, bib, "Ana", None, "05:00", "0:25:00", None, day(1, 1))
     data = landing([page(1, 0, html=card_html("new") + card_html("quiet"), fetched_at=day(1, 1)), page(1, 1, fetched_at=day(1, 2))],
