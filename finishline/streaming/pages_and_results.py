@@ -79,10 +79,12 @@ def _waiting(spark: SparkSession, location: str, n: int) -> DataFrame:
 
 def _load_results(spark: SparkSession, location: str, stored: W.Warehouse, n: int, landed: DataFrame | None) -> None:
     """Judge new and waiting results against the events stored by now, as batch ``2 n``; those without an event go on waiting."""
-    wh_dir, rows = os.path.join(location, "warehouse"), _waiting(spark, location, n - 1)
-    if landed is not None:
+    wh_dir = os.path.join(location, "warehouse")
+    # Nothing was judged or waits before the first step, so its rows need not be shuffled to find out.
+    rows = landed if n == 1 and landed is not None else _waiting(spark, location, n - 1)
+    if landed is not None and n > 1:
         seen = W.of_committed_batches(spark, location, "outcomes", JUDGED, 2 * n - 2, commits_in=wh_dir)
-        rows = rows.unionByName(landed.join(seen, "seq", "left_anti"))
+        rows = checkpoint(rows.unionByName(landed.join(seen.select("seq"), "seq", "left_anti")))
     load = R.load_results(rows, W.read_warehouse(spark, wh_dir, base=stored, upto_batch=2 * n - 1), order=["landed_at", "seq"], materialize=checkpoint)
     waits = F.col("outcome") == "unknown_event"
     _write_side(load.judged.where(waits).select(*schemas.RACE_RESULTS.names), os.path.join(location, "waiting"), 2 * n)

@@ -68,3 +68,10 @@ def test_results_wait_for_events_and_restarts_change_nothing(spark, data_root, s
     for seq, r in found.items():
         assert (r.hash_slug, r.is_new) == ((own[seq], own[seq] not in before) if r.outcome == "inserted" else (None, None))
     assert wh.result.count() == stored.result.count() + sum(r.outcome == "inserted" for r in found.values())
+
+
+def test_the_first_results_are_not_compared_with_earlier_ones(spark, data_root, scratch, monkeypatch):
+    small, given, load = os.path.join(data_root, "sf0.001"), [], R.load_results
+    monkeypatch.setattr(R, "load_results", lambda rows, *a, **b: given.append(rows) or load(rows, *a, **b))
+    PR._load_results(spark, scratch, W.read_stored_tables(spark, small), 1, read_race_results(spark, small))
+    assert "Join" not in given[0]._jdf.queryExecution().optimizedPlan().toString()
